@@ -72,7 +72,7 @@ def bank_lines(profiled: DataFrame) -> DataFrame:
     """
     df = apply_bank_profile(profiled)
     staged = df.select(
-        "source_id", "source_file", "line_no", "config_rank", "profile", "cell_count", "source_name",
+        "source_id", "source_file", "landed_at", "line_no", "config_rank", "profile", "cell_count", "source_name",
         "f_counterpart", "f_category", "f_transaction_type", "f_card_usage",
         LF.utrim(F.col("f_date")).alias("_date"),
         LF.utrim(F.col("f_amount")).alias("_amount_cell"),
@@ -96,6 +96,7 @@ def bank_lines(profiled: DataFrame) -> DataFrame:
     return staged.select(
         "source_id",
         "source_file",
+        "landed_at",
         "line_no",
         "config_rank",
         "profile",
@@ -133,7 +134,7 @@ def broker_lines(profiled: DataFrame) -> DataFrame:
     texts = ["name", "isin", "wkn", "direction", "status", "order_type"]
     numbers = ["quantity", "quantity_executed", "value", "execution_price"]
     staged = df.select(
-        "source_id", "source_file", "line_no", "config_rank", "profile", "cell_count", "source_name",
+        "source_id", "source_file", "landed_at", "line_no", "config_rank", "profile", "cell_count", "source_name",
         *[F.coalesce(LF.utrim(F.col(f"f_{f}")), F.lit("")).alias(f"_{f}") for f in texts],
         *[LF.clean_number_text(F.col(f"f_{f}")).alias(f"_{f}_text") for f in numbers],
         LF.utrim(F.col("f_created_date")).alias("_created"),
@@ -158,6 +159,7 @@ def broker_lines(profiled: DataFrame) -> DataFrame:
     return staged.select(
         "source_id",
         "source_file",
+        "landed_at",
         "line_no",
         "config_rank",
         "profile",

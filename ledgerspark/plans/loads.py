@@ -82,10 +82,10 @@ def load_bank_lines(wh: Warehouse, lines: DataFrame, synced_at: str) -> tuple:
     )
 
 
-def load_order_lines(wh: Warehouse, lines: DataFrame, synced_at: str) -> tuple:
+def load_order_lines(wh: Warehouse, lines: DataFrame, synced_at: str, arrival: list | None = None) -> tuple:
     """Load validated broker order lines into securities_orders (stored orders never change)."""
     return keyed_load(
-        wh, "securities_orders", lines, BANK_ARRIVAL, ORDER_COLUMNS, synced_at,
+        wh, "securities_orders", lines, arrival or BANK_ARRIVAL, ORDER_COLUMNS, synced_at,
         ["source_id", "source_file", "line_no"], "broker_export",
     )
 

@@ -47,8 +47,11 @@ MANUAL_TRADE_COLUMNS = ["date", "type", "isin", "name", "shares", "price", "tota
 
 
 def _bind_schema(cells: list) -> StructType:
+    from pyspark.sql.types import TimestampType
+
     return StructType(
-        [StructField("source_file", StringType()), StructField("line_no", IntegerType()),
+        [StructField("source_file", StringType()), StructField("landed_at", TimestampType()),
+         StructField("line_no", IntegerType()),
          StructField("cell_count", IntegerType())]
         + [StructField(c, StringType()) for c in cells]
     )
@@ -96,6 +99,7 @@ def _binder(raw_by_header: dict, cells: list, root: str, trim_headers: bool):
                 counts = run["cell_count"].iloc[len(run) - n:].to_numpy()
                 out = pd.DataFrame({
                     "source_file": relative(path),
+                    "landed_at": run["file_time"].iloc[0],
                     "line_no": range(line + 1, line + 1 + n),
                     "cell_count": counts,
                 })
@@ -121,21 +125,22 @@ def _missing(spark: SparkSession, path: str) -> bool:
 
 
 def scan_csv(spark: SparkSession, paths: list, raw_by_header: dict, cells: list, sep: str, root: str = "",
-             recursive: bool = False, trim_headers: bool = False, quote: str = '"') -> DataFrame:
+             recursive: bool = False, trim_headers: bool = False, quote: str = '"', stream: bool = False,
+             max_files_per_trigger: int | None = None) -> DataFrame:
     """All-string rows of the CSV files at ``paths`` (files, or folders of ``*.csv``).
 
     ``raw_by_header`` maps a header name to the output cell it fills; a cell
     whose header a file lacks is null. ``source_file`` is reported relative to
     ``root``. Missing paths give no rows and no error.
     """
-    existing = [p for p in paths if not _missing(spark, p)]
+    existing = paths if stream else [p for p in paths if not _missing(spark, p)]
     schema = _bind_schema(cells)
     if not existing:
         return spark.createDataFrame([], schema)
     wide = StructType([StructField(f"_c{i}", StringType()) for i in range(MAX_CELLS)]
                       + [StructField(CORRUPT_COLUMN, StringType())])
     reader = (
-        spark.read.schema(wide)
+        (spark.readStream if stream else spark.read).schema(wide)
         .option("header", False)
         .option("sep", sep)
         .option("quote", quote)
@@ -153,10 +158,14 @@ def scan_csv(spark: SparkSession, paths: list, raw_by_header: dict, cells: list,
     cell_count = F.when(F.col(CORRUPT_COLUMN).isNull(), F.lit(MAX_CELLS)).otherwise(
         F.size(F.split(unquoted, "\\" + sep if sep in ".|^$" else sep, -1))
     )
-    df = reader.csv(existing).select(
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    source = reader.csv(existing[0]) if stream else reader.csv(existing)
+    df = source.select(
         *[f"_c{i}" for i in range(MAX_CELLS)],
         cell_count.cast("int").alias("cell_count"),
         F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
     )
     return df.mapInPandas(_binder(raw_by_header, cells, root, trim_headers), schema)
 
@@ -167,11 +176,13 @@ def _source_paths(registry: DataFrame, kind: str, root: str, enabled_only: bool)
     return [(r["source_id"], r["profile"], f"{root.rstrip('/')}/{r['path'].lstrip('/')}") for r in rows]
 
 
-def _scan_sources(spark, registry, kind, profiles, cells, sep, root, enabled_only, recursive):
+def _scan_sources(spark, registry, kind, profiles, cells, sep, root, enabled_only, recursive, stream=False,
+                  max_files_per_trigger=None):
     frames = []
     for source_id, profile, folder in _source_paths(registry, kind, root, enabled_only):
         raw_by_header = profiles[profile].raw_by_header
-        scanned = scan_csv(spark, [folder], raw_by_header, cells, sep, root=root, recursive=recursive)
+        scanned = scan_csv(spark, [folder], raw_by_header, cells, sep, root=root, recursive=recursive,
+                           stream=stream, max_files_per_trigger=max_files_per_trigger)
         frames.append(scanned.select(F.lit(source_id).alias("source_id"), "*"))
     if not frames:
         return spark.createDataFrame([], _bind_schema(cells)).select(F.lit(None).cast("string").alias("source_id"), "*")
@@ -182,17 +193,18 @@ def _scan_sources(spark, registry, kind, profiles, cells, sep, root, enabled_onl
 
 
 def scan_bank_exports(spark: SparkSession, registry: DataFrame, root: str, enabled_only: bool = True,
-                      recursive: bool = True) -> DataFrame:
+                      recursive: bool = True, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of every configured bank_csv source's landed files (comma-separated)."""
-    return _scan_sources(spark, registry, "bank_csv", BANK_PROFILES, BANK_RAW_CELLS, ",", root, enabled_only, recursive)
+    return _scan_sources(spark, registry, "bank_csv", BANK_PROFILES, BANK_RAW_CELLS, ",", root, enabled_only,
+                         recursive, stream, max_files_per_trigger)
 
 
 def scan_broker_exports(spark: SparkSession, registry: DataFrame, root: str, enabled_only: bool = True,
-                        recursive: bool = True) -> DataFrame:
+                        recursive: bool = True, stream: bool = False,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of every configured broker_csv source's landed files (semicolon-separated)."""
-    return _scan_sources(
-        spark, registry, "broker_csv", BROKER_PROFILES, BROKER_RAW_CELLS, ";", root, enabled_only, recursive
-    )
+    return _scan_sources(spark, registry, "broker_csv", BROKER_PROFILES, BROKER_RAW_CELLS, ";", root, enabled_only,
+                         recursive, stream, max_files_per_trigger)
 
 
 def scan_manual_trades(spark: SparkSession, paths: list, root: str = "", recursive: bool = False) -> DataFrame:
