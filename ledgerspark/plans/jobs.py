@@ -378,3 +378,23 @@ def load_all_tables(spark: SparkSession, folder: str, wh) -> None:
     wh.write_version("crypto_trades", L.trades_table(spark, folder))
     wh.write_version("crypto_wallets", L.wallets_table(spark, folder))
     wh.write_version("portfolio_snapshots", L.snapshots_table(spark, folder))
+
+
+def category_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded ledger rows of c24 sources with their winning line's category cell and features."""
+    lines = L.bank_lines_table(spark, folder, dedupe=False).where(F.col("profile") == "c24")
+    kept = lines.where(F.col("reject_reason").isNull())
+    won = merge.first_wins(kept, ["id"], L.BANK_ARRIVAL)
+    return won.select("id", "counterpart", "description", "amount", "booking_date", "transaction_type", "card_usage",
+                      F.col("category").alias("label"))
+
+
+def learned_spending_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted bank category per c24 ledger row; rows whose id starts with 'f' are held out."""
+    from ledgerspark.operators.learn import learned_spending_category as learn
+    from ledgerspark.plans.warehouse import scratch_root
+
+    predictions = learn(category_training_rows(spark, folder), F.col("id").startswith("f"))
+    out = scratch_root(spark, "category-predictions")
+    predictions.write.parquet(out)
+    return spark.read.parquet(out)
