@@ -16,7 +16,9 @@ from ledgerspark.functions.categories import with_category
 from ledgerspark.operators.normalize import BUY, EXECUTED_STATUS, EXECUTED_STATUSES
 from ledgerspark.schemas import FEE_SUM, MONEY_SUM, QUANTITY_SUM
 
-ZERO_MONEY = F.lit(0).cast(MONEY_SUM)
+
+def _zero_money():
+    return F.lit(0).cast(MONEY_SUM)
 
 
 def _month(c: str = "booking_date"):
@@ -24,11 +26,11 @@ def _month(c: str = "booking_date"):
 
 
 def _expenses():
-    return F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("amount"))), ZERO_MONEY).cast(MONEY_SUM)
+    return F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("amount"))), _zero_money()).cast(MONEY_SUM)
 
 
 def _income():
-    return F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), ZERO_MONEY).cast(MONEY_SUM)
+    return F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), _zero_money()).cast(MONEY_SUM)
 
 
 # ---------------------------------------------------------------- summaries
@@ -322,7 +324,7 @@ def account_balance_reconciliation(balances: DataFrame, feed_rows: DataFrame) ->
         .withColumnRenamed("account_iban", "iban")
     )
     j = balances.join(booked, ["bank_name", "iban"], "left")
-    booked_sum = F.coalesce(F.col("booked_sum"), ZERO_MONEY)
+    booked_sum = F.coalesce(F.col("booked_sum"), _zero_money())
     return j.select(
         "bank_name",
         "iban",
