@@ -9,7 +9,7 @@ from ledgerspark.functions.numbers import (
     number_text,
     lenient_number_text,
 )
-from ledgerspark.functions.dates import bank_date, broker_date, iso_date
+from ledgerspark.functions.dates import bank_date, broker_date, iso_date, trimmed_bank_date, trimmed_broker_date
 from ledgerspark.functions.fingerprint import transaction_id, order_id, feed_transaction_id
 from ledgerspark.functions.numbers import value_of_clean, text_of_clean, rounded
 from ledgerspark.functions import text

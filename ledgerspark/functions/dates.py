@@ -14,49 +14,44 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import utrim
 
-DAY_MONTH_YEAR = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"
-YEAR_MONTH_DAY = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-DAY_SLASH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-DAY_MONTH_SHORT_YEAR = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{2})$"
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+# Accepted shapes; each is parsed with the pattern beside it. Year 0 does not exist.
+DAY_MONTH_YEAR = (r"^[0-9]{1,2}\.[0-9]{1,2}\.(?!0000)[0-9]{4}$", "d.M.yyyy")
+YEAR_MONTH_DAY = (r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d")
+DAY_SLASH_YEAR = (r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}$", "d/M/yyyy")
+DAY_MONTH_SHORT_YEAR = (r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{2}$", "d.M.yy")
+ISO_DATE = (r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd")
 
-# Two-digit years below this pivot are in the 2000s, the others in the 1900s.
-SHORT_YEAR_PIVOT = 69
+# Two-digit years from this one on are in the 1900s (Spark reads them as 20yy).
+SHORT_YEAR_PIVOT = 2069
 
 
-def _make(y: Column, m: Column, d: Column) -> Column:
-    text = F.format_string("%04d-%02d-%02d", y.try_cast("int"), m.try_cast("int"), d.try_cast("int"))
-    return F.when(y.try_cast("int") >= 1, F.try_to_date(text, "yyyy-MM-dd"))
+def _by_pattern(s: Column, shape) -> Column:
+    regex, fmt = shape
+    return F.when(s.rlike(regex), F.try_to_date(s, fmt))
 
 
-def _by_pattern(s: Column, pattern: str, order: str) -> Column:
-    parts = {k: F.regexp_extract(s, pattern, i + 1) for i, k in enumerate(order)}
-    return F.when(s.rlike(pattern), _make(parts["y"], parts["m"], parts["d"]))
+def trimmed_bank_date(s: Column) -> Column:
+    """Bank rule on already trimmed text."""
+    return F.coalesce(_by_pattern(s, DAY_MONTH_YEAR), _by_pattern(s, YEAR_MONTH_DAY), _by_pattern(s, DAY_SLASH_YEAR))
 
 
 def bank_date(cell: Column) -> Column:
     """Bank rule: the three four-digit-year patterns, in order."""
-    s = utrim(cell)
-    return F.coalesce(
-        _by_pattern(s, DAY_MONTH_YEAR, "dmy"),
-        _by_pattern(s, YEAR_MONTH_DAY, "ymd"),
-        _by_pattern(s, DAY_SLASH_YEAR, "dmy"),
-    )
+    return trimmed_bank_date(utrim(cell))
+
+
+def trimmed_broker_date(s: Column) -> Column:
+    """Broker rule on already trimmed text."""
+    short = _by_pattern(s, DAY_MONTH_SHORT_YEAR)
+    short = F.when(F.year(short) >= SHORT_YEAR_PIVOT, F.add_months(short, -1200)).otherwise(short)
+    return F.coalesce(trimmed_bank_date(s), short)
 
 
 def broker_date(cell: Column) -> Column:
     """Broker rule: the bank rule, then day.month.two-digit-year."""
-    s = utrim(cell)
-    yy = F.regexp_extract(s, DAY_MONTH_SHORT_YEAR, 3).try_cast("int")
-    year = F.when(yy < SHORT_YEAR_PIVOT, yy + 2000).otherwise(yy + 1900)
-    short = F.when(
-        s.rlike(DAY_MONTH_SHORT_YEAR),
-        _make(year.cast("string"), F.regexp_extract(s, DAY_MONTH_SHORT_YEAR, 2), F.regexp_extract(s, DAY_MONTH_SHORT_YEAR, 1)),
-    )
-    return F.coalesce(bank_date(cell), short)
+    return trimmed_broker_date(utrim(cell))
 
 
 def iso_date(cell: Column) -> Column:
     """Strict ISO yyyy-MM-dd text (as bank feeds and manual lists write it)."""
-    s = utrim(cell)
-    return _by_pattern(s, ISO_DATE, "ymd")
+    return _by_pattern(utrim(cell), ISO_DATE)

@@ -70,13 +70,19 @@ def number_text(cell: Column) -> Column:
 
 
 def text_of_clean(s: Column, value: Column | None = None) -> Column:
-    """``number_text`` for already cleaned text (``value`` its parsed value, if known)."""
-    body = F.regexp_replace(s, r"^[+-]", "")
-    sign = F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    whole = F.regexp_replace(F.regexp_extract(body, r"^([0-9]+)", 1), r"^0+(?=[0-9])", "")
-    frac = F.regexp_replace(F.regexp_extract(body, r"\.([0-9]+)$", 1), r"0+$", "")
-    text = F.concat(sign, whole, F.lit("."), F.when(frac == "", F.lit("0")).otherwise(frac))
-    return F.when((value_of_clean(s) if value is None else value).isNotNull(), text)
+    """``number_text`` for already cleaned text (``value`` its parsed value, if known).
+
+    The exact decimal is written in plain notation with its trailing zeros
+    stripped (keeping one decimal); a negative zero keeps its sign.
+    """
+    v = value_of_clean(s) if value is None else value
+    plain = F.regexp_replace(v.cast("string"), "0+$", "")
+    text = F.concat(
+        F.when((v == 0) & s.startswith("-"), F.lit("-")).otherwise(F.lit("")),
+        plain,
+        F.when(plain.endswith("."), F.lit("0")).otherwise(F.lit("")),
+    )
+    return F.when(v.isNotNull(), text)
 
 
 def lenient_number_text(cell: Column) -> Column:

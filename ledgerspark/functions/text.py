@@ -1,7 +1,8 @@
 """Text cleaning for landed export cells.
 
-Spark's ``trim`` removes only ASCII spaces; exports also pad cells with tabs and
-no-break spaces, so trimming uses a Unicode-aware regular expression instead.
+Spark's plain ``trim`` removes only spaces; exports also pad cells with tabs and
+no-break spaces, so trimming strips every Unicode white-space character with
+``btrim`` (a character-set trim, much cheaper than a regular expression).
 """
 
 from __future__ import annotations
@@ -9,8 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (Java regex, UNICODE_CHARACTER_CLASS).
-EDGE_WHITE_SPACE = r"(?U)^\s+|\s+$"
+# White space stripped from both ends of a cell: ASCII controls TAB to CR, the file,
+# group, record and unit separators, space, NEL, no-break space, Ogham space mark,
+# the spaces EN QUAD to HAIR SPACE, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Counterpart stored when an export leaves it empty.
 UNKNOWN_COUNTERPART = "Unbekannt"
@@ -21,7 +29,7 @@ CARD_NOTE = " | Karte: "
 
 def utrim(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space; nothing inside changes."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, EDGE_WHITE_SPACE, "")
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
 
 
 def hash_counterpart(cell: Column) -> Column:

@@ -44,3 +44,18 @@ def match_existing(stored_ids: DataFrame, batch_ids: DataFrame, key: str = "id")
     in_batch = F.coalesce(F.col("in_batch"), F.lit(False))
     action: Column = F.when(in_stored & in_batch, "update").when(in_batch, "insert").otherwise("keep")
     return j.select(key, in_stored.alias("in_stored"), in_batch.alias("in_batch"), action.alias("action"))
+
+
+def first_kept(lines: DataFrame, keys: list, arrival: list, reason: str = "reject_reason") -> DataFrame:
+    """First kept line per key among validated lines (rejected lines never win).
+
+    Kept lines are ranked ahead of rejected ones inside the key's window and
+    the rejected ones are dropped after it. Filtering before the window would
+    let the optimizer push the validity test below the normalising projection,
+    inlining (and so repeating) every parsing expression; after the shuffle the
+    test reads the computed column.
+    """
+    order = [F.col(reason).isNull().desc()] + _order(arrival)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    ranked = lines.withColumn("_rank", F.row_number().over(w))
+    return ranked.where((F.col("_rank") == 1) & F.col(reason).isNull()).drop("_rank")

@@ -82,7 +82,7 @@ def bank_lines(profiled: DataFrame) -> DataFrame:
         _min_cells(BANK_PROFILES).alias("_min_cells"),
     ).select(
         "*",
-        LF.bank_date(F.col("_date")).alias("booking_date"),
+        LF.trimmed_bank_date(F.col("_date")).alias("booking_date"),
         LF.value_of_clean(F.col("_amount_text")).alias("_value"),
     )
     reason = (
@@ -143,8 +143,8 @@ def broker_lines(profiled: DataFrame) -> DataFrame:
     ).select(
         "*",
         *[LF.value_of_clean(F.col(f"_{f}_text")).alias(f"_{f}_value") for f in numbers],
-        LF.broker_date(F.col("_created")).alias("created_date"),
-        LF.broker_date(F.col("_executed")).alias("execution_date"),
+        LF.trimmed_broker_date(F.col("_created")).alias("created_date"),
+        LF.trimmed_broker_date(F.col("_executed")).alias("execution_date"),
     )
     reason = (
         F.when(F.col("_name") == "", F.lit("missing_name"))

@@ -178,8 +178,8 @@ def union_broker_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_first_wins(spark: SparkSession, folder: str) -> DataFrame:
-    kept = L.bank_lines_table(spark, folder, dedupe=False).where(F.col("reject_reason").isNull())
-    return merge.first_wins(kept, ["id"], L.BANK_ARRIVAL).select(
+    lines = L.bank_lines_table(spark, folder, dedupe=False)
+    return merge.first_kept(lines, ["id"], L.BANK_ARRIVAL).select(
         "id", "source_file", "line_no", "booking_date", "amount", "description"
     )
 
@@ -383,8 +383,7 @@ def load_all_tables(spark: SparkSession, folder: str, wh) -> None:
 def category_training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded ledger rows of c24 sources with their winning line's category cell and features."""
     lines = L.bank_lines_table(spark, folder, dedupe=False).where(F.col("profile") == "c24")
-    kept = lines.where(F.col("reject_reason").isNull())
-    won = merge.first_wins(kept, ["id"], L.BANK_ARRIVAL)
+    won = merge.first_kept(lines, ["id"], L.BANK_ARRIVAL)
     return won.select("id", "counterpart", "description", "amount", "booking_date", "transaction_type", "card_usage",
                       F.col("category").alias("label"))
 

@@ -53,8 +53,7 @@ def bank_lines_table(spark: SparkSession, folder: str, dedupe: bool = True) -> D
 
 def bank_export_ledger(lines: DataFrame, synced_at: str = DEFAULT_SYNCED_AT) -> DataFrame:
     """Ledger rows of a load from empty tables: the first kept line of each id."""
-    kept = lines.where(F.col("reject_reason").isNull())
-    won = merge.first_wins(kept, ["id"], BANK_ARRIVAL)
+    won = merge.first_kept(lines, ["id"], BANK_ARRIVAL)
     return won.select(*N.BANK_LEDGER_COLUMNS, synced_at_literal(synced_at).alias("synced_at"))
 
 
@@ -70,8 +69,8 @@ def feed_rows_of_enabled(statements: DataFrame, registry: DataFrame) -> DataFram
 
 def feed_ledger(feed_rows: DataFrame, synced_at: str = DEFAULT_SYNCED_AT) -> DataFrame:
     """Ledger rows of a feed load: in-window parsed bookings, first of each id."""
-    kept = feed_rows.where(N.in_fetch_window(feed_rows))
-    won = merge.first_wins(kept, ["id"], FEED_ARRIVAL)
+    flagged = feed_rows.withColumn("reject_reason", F.when(~N.in_fetch_window(feed_rows), F.lit("outside_window")))
+    won = merge.first_kept(flagged, ["id"], FEED_ARRIVAL)
     return won.select(*N.BANK_LEDGER_COLUMNS, synced_at_literal(synced_at).alias("synced_at"))
 
 
@@ -108,8 +107,7 @@ def broker_lines_table(spark: SparkSession, folder: str, dedupe: bool = True) ->
 
 def orders_ledger(lines: DataFrame, synced_at: str = DEFAULT_SYNCED_AT) -> DataFrame:
     """securities_orders after a load from empty tables: the first kept line of each id."""
-    kept = lines.where(F.col("reject_reason").isNull())
-    won = merge.first_wins(kept, ["id"], BANK_ARRIVAL)
+    won = merge.first_kept(lines, ["id"], BANK_ARRIVAL)
     return won.select(*N.ORDER_COLUMNS, synced_at_literal(synced_at).alias("synced_at"))
 
 
@@ -122,8 +120,7 @@ def orders_table(spark: SparkSession, folder: str, synced_at: str = DEFAULT_SYNC
 
 def trades_ledger(trade_rows: DataFrame, synced_at: str = DEFAULT_SYNCED_AT) -> DataFrame:
     """crypto_trades after loading pages: kept elements with an id, first of each id."""
-    kept = trade_rows.where(F.col("reject_reason").isNull() & F.col("id").isNotNull())
-    won = merge.first_wins(kept, ["id"], TRADE_ARRIVAL)
+    won = merge.first_kept(trade_rows.where(F.col("id").isNotNull()), ["id"], TRADE_ARRIVAL)
     return won.select(*N.TRADE_COLUMNS, synced_at_literal(synced_at).alias("synced_at"))
 
 

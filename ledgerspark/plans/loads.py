@@ -52,6 +52,8 @@ def keyed_load(wh: Warehouse, table: str, records: DataFrame, arrival: list, col
                quarantine_cols: list, name: str) -> tuple:
     """Classify, append the inserted rows, quarantine the rejected ones; return counts and the classification."""
     fixed = [c for c in columns if c not in TABLES[table][1]]
+    # Materialise the validated batch first, so later filters read computed columns.
+    records = records.checkpoint()
     classified = classify(wh, table, records, arrival, fixed).checkpoint()
     counts = classified.agg(
         F.count(F.lit(1)).alias("read"),
