@@ -39,6 +39,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if it does not exist yet."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

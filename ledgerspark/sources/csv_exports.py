@@ -133,6 +133,11 @@ def scan_csv(spark: SparkSession, paths: list, raw_by_header: dict, cells: list,
     whose header a file lacks is null. ``source_file`` is reported relative to
     ``root``. Missing paths give no rows and no error.
     """
+    if stream:
+        from ledgerspark.plans.warehouse import ensure_dir
+
+        # A file stream watches its folder; an empty landing folder simply yields nothing yet.
+        ensure_dir(spark, paths[0])
     existing = paths if stream else [p for p in paths if not _missing(spark, p)]
     schema = _bind_schema(cells)
     if not existing:
