@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from ledgerspark.schemas import TABLES
 
 PARTITION_COLUMNS = {"bank_transactions": "booking_month"}
+# Most partitions a load's batch may touch for its stored side to be pruned by a literal list.
+MAX_PRUNED_PARTITIONS = 5000
 MONTH_FORMAT = "yyyy-MM"
 
 
@@ -160,8 +162,9 @@ class Warehouse:
         """Stored key columns, restricted to the partitions the batch touches.
 
         For the month-partitioned ledger, the batch's distinct months (at most one
-        row per calendar month) are broadcast and the stored scan is pruned to
-        them; other tables return all stored keys.
+        per calendar month) are read and the stored scan is pruned to those
+        partitions; beyond a bound they are semi-joined instead. Other tables
+        return all stored keys.
         """
         from ledgerspark.sources.registry import broadcast_if_small
 
@@ -173,7 +176,12 @@ class Warehouse:
         stored = self.spark.read.schema(self._file_schema(table)).parquet(self.version_path(table, v))
         if part:
             months = self._with_partition(table, batch).select(part).distinct()
-            stored = stored.join(broadcast_if_small(months), part, "left_semi")
+            head = [r[0] for r in months.limit(MAX_PRUNED_PARTITIONS + 1).collect()]
+            if len(head) <= MAX_PRUNED_PARTITIONS:
+                # A bounded list of months becomes a partition filter: only those folders are listed and read.
+                stored = stored.where(F.col(part).isin(head))
+            else:
+                stored = stored.join(broadcast_if_small(months), part, "left_semi")
         return stored.select(*keys)
 
     def append_new(self, table: str, rows: DataFrame, counted: dict | None = None) -> LoadResult:
