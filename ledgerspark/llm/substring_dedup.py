@@ -8,7 +8,7 @@ Around its anchors a text is extended: all its windows of n words there are comp
 64-bit hash with those around other anchors, and the union of the repeated ones is the
 text's share of the maximal repeats.
 
-Hashes go to tasks by value, as packed arrays. Of equal hashes in one stretch of the
+Hashes go to tasks by value, and answers back by stretch of input, as packed arrays. Of equal hashes in one stretch of the
 input only one is sent, so a passage that a third of all texts share burdens no task.
 
 Defined cases: a null text has no words; a text with fewer than n words keeps all; rows
@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.words import Words, chunks
 from ledgerspark.plans.workspace import stored
 
-SENT = "bucket int, hashes binary, blocks binary, ids array<long>, sums array<long>, counts array<int>, places binary"
+SENT = "bucket int, stretch long, hashes binary, blocks binary, ids array<long>, sums array<long>, counts array<int>, places binary"
+ANSWERED = "stretch long, ids array<long>, sums array<long>, counts array<int>, places binary"
 FOUND = "id long, sum long, low int, high int, places binary"
 SEND_BYTES = 8_000_000
 
@@ -72,6 +73,7 @@ def _send(batches: Iterator[pa.RecordBatch], width: int, stride: int, buckets: i
             ids, sums = part.column("id"), part.column("sum")
             rank = np.argsort((2 * bucket + again).astype(np.uint32), kind="stable")
             ends = np.flatnonzero(np.diff(2 * bucket[rank] + again[rank], append=-1)) + 1
+            stretch = int(np.bitwise_xor.reduce(hashes).view(np.int64))
             rows, start = [], 0
             for end in ends.tolist():
                 own = rank[start:end]
@@ -79,11 +81,11 @@ def _send(batches: Iterator[pa.RecordBatch], width: int, stride: int, buckets: i
                 texts, counts = np.unique(text[own], return_counts=True)
                 known = again[own[0]]
                 rows.append((
-                    int(bucket[own[0]]), b"" if known else hashes[own].astype(dtype).tobytes(), b"" if known else mark[own].tobytes(),
+                    int(bucket[own[0]]), stretch, b"" if known else hashes[own].astype(dtype).tobytes(), b"" if known else mark[own].tobytes(),
                     ids.take(pa.array(texts)).to_pylist(), sums.take(pa.array(texts)).to_pylist(), counts.tolist(), _planes(place[own].astype("<u4")),
                 ))
-            kinds = [pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=["bucket", "hashes", "blocks", "ids", "sums", "counts", "places"])
+            kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=["bucket", "stretch", "hashes", "blocks", "ids", "sums", "counts", "places"])
 
 
 def _match(batches: Iterator[pa.RecordBatch], dtype: str) -> Iterator[pa.RecordBatch]:
@@ -106,24 +108,45 @@ def _match(batches: Iterator[pa.RecordBatch], dtype: str) -> Iterator[pa.RecordB
         if row["hashes"]:
             keep = hit[at : at + len(places)]
             at += len(places)
-        text = np.repeat(np.arange(len(counts)), counts)[keep]
-        places = places[keep]
-        if not len(places):
-            continue
-        begin = np.flatnonzero(np.diff(text, prepend=-1))
-        own = text[begin].tolist()
-        parts = np.split(places, begin[1:])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([row["ids"][i] for i in own], pa.int64()), pa.array([row["sums"][i] for i in own], pa.int64()),
-             pa.array([int(x[0]) for x in parts], pa.int32()), pa.array([int(x[-1]) for x in parts], pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
-            names=["id", "sum", "low", "high", "places"],
-        )
+        if keep.any():
+            text = np.repeat(np.arange(len(counts)), counts)[keep]
+            own, counts = np.unique(text, return_counts=True)
+            ids, sums = ([row[x][i] for i in own.tolist()] for x in ("ids", "sums"))
+            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
+            answer = [row["stretch"], ids, sums, counts.tolist(), _planes(places[keep])]
+            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(answer, kinds, strict=True)], names=["stretch", "ids", "sums", "counts", "places"])
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the answers for each text together, whatever task they came from."""
+    table = pa.Table.from_batches([x for x in batches if x.num_rows])
+    if not table.num_rows:
+        return
+    ids, sums, counts = (pa.concat_arrays([y.flatten() for y in table.column(x).chunks]) for x in ("ids", "sums", "counts"))
+    places = np.concatenate([_from_planes(x.as_py(), "<u4") for x in table.column("places")])
+    parts = np.concatenate([[0], np.cumsum(counts.to_numpy())])
+    order = pa.table({"id": ids, "sum": sums, "row": np.arange(len(ids))}).sort_by([("id", "ascending"), ("sum", "ascending"), ("row", "ascending")])
+    rows: list[tuple] = []
+    last = None
+    for key in zip(order["id"].to_pylist(), order["sum"].to_pylist(), order["row"].to_pylist(), strict=True):
+        own = places[parts[key[2]] : parts[key[2] + 1]]
+        if key[:2] != last:
+            rows.append((*key[:2], []))
+            last = key[:2]
+        rows[-1][2].append(own)
+    joined = [np.sort(np.concatenate(x[2])) for x in rows]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([x[0] for x in rows], pa.int64()), pa.array([x[1] for x in rows], pa.int64()),
+         pa.array([int(x[0]) for x in joined], pa.int32()), pa.array([int(x[-1]) for x in joined], pa.int32()), pa.array([x.tobytes() for x in joined], pa.binary())],
+        names=["id", "sum", "low", "high", "places"],
+    )
 
 
 def _repeats(texts: DataFrame, width: int, stride: int, dtype: str) -> DataFrame:
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = texts.mapInArrow(lambda x: _send(x, width, stride, buckets, dtype), SENT)
-    return sent.repartitionById(buckets, F.col("bucket")).mapInArrow(lambda x: _match(x, dtype), FOUND)
+    answered = sent.repartitionById(buckets, F.col("bucket")).mapInArrow(lambda x: _match(x, dtype), ANSWERED)
+    return answered.repartition(buckets, "stretch").mapInArrow(_gather, FOUND)
 
 
 def _digest(words: list[bytes]) -> str:
