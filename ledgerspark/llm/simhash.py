@@ -113,9 +113,10 @@ class Groups:
 
 def _compare(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """Compare homes with visitors at each anchor of a partition; give a link for each node that has a smaller partner."""
-    table = pa.Table.from_batches([x for x in batches if x.num_rows])
-    if not table.num_rows:
+    filled = [x for x in batches if x.num_rows]
+    if not filled:
         return
+    table = pa.Table.from_batches(filled)
     anchor, seen, node, home = (table.column(i).to_numpy() for i in range(4))
     order = np.argsort(anchor, kind="stable")
     anchor, seen, home = anchor[order], seen[order].view(np.uint64), home[order]

@@ -119,9 +119,10 @@ def _match(batches: Iterator[pa.RecordBatch], dtype: str) -> Iterator[pa.RecordB
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Put the answers for each text together, whatever task they came from."""
-    table = pa.Table.from_batches([x for x in batches if x.num_rows])
-    if not table.num_rows:
+    filled = [x for x in batches if x.num_rows]
+    if not filled:
         return
+    table = pa.Table.from_batches(filled)
     ids, sums, counts = (pa.concat_arrays([y.flatten() for y in table.column(x).chunks]) for x in ("ids", "sums", "counts"))
     places = np.concatenate([_from_planes(x.as_py(), "<u4") for x in table.column("places")])
     parts = np.concatenate([[0], np.cumsum(counts.to_numpy())])
