@@ -76,9 +76,12 @@ def text_of_clean(s: Column, value: Column | None = None) -> Column:
     stripped (keeping one decimal); a negative zero keeps its sign.
     """
     v = value_of_clean(s) if value is None else value
-    plain = F.regexp_replace(v.cast("string"), "0+$", "")
+    # Text of a decimal under 10^-6 may get an exponent, so the fraction is taken from one more than the value.
+    size = F.abs(v).cast("decimal(37,18)")
+    fraction = F.substring_index((size + F.lit(1)).cast("string"), ".", -1)
+    plain = F.regexp_replace(F.concat(F.floor(size).cast("string"), F.lit("."), fraction), "0+$", "")
     text = F.concat(
-        F.when((v == 0) & s.startswith("-"), F.lit("-")).otherwise(F.lit("")),
+        F.when((v < 0) | (v == 0) & s.startswith("-"), F.lit("-")).otherwise(F.lit("")),
         plain,
         F.when(plain.endswith("."), F.lit("0")).otherwise(F.lit("")),
     )

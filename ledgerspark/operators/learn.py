@@ -64,11 +64,9 @@ def train(labelled: DataFrame) -> dict:
 
 def predict(rows: DataFrame, tables: dict) -> DataFrame:
     """Add ``predicted_category`` from the most specific level that knows the row's key."""
-    from ledgerspark.sources.registry import broadcast_if_small
-
     out = feature_keys(rows)
     for k in LEVELS:
-        out = out.join(broadcast_if_small(tables[k]), k, "left")
+        out = out.join((tables[k]), k, "left")
     overall = tables["overall"].withColumn("_one", F.lit(1))
     out = out.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one", "left").drop("_one")
     pred = F.coalesce(*[F.col(f"p_{k}") for k in LEVELS], F.col("p_overall"))

@@ -89,7 +89,7 @@ def bank_lines(profiled: DataFrame) -> DataFrame:
         F.when(F.col("_date").isNull() | (F.col("_date") == "") | F.col("_amount_text").isNull()
                | (F.col("_amount_cell") == ""), F.lit("missing_field"))
         .when(F.col("booking_date").isNull(), F.lit("bad_date"))
-        .when(F.col("_value").isNull(), F.lit("bad_amount"))
+        .when(LF.rounded(F.col("_value"), 12, 2).isNull(), F.lit("bad_amount"))
         .when(F.col("cell_count") < F.col("_min_cells"), F.lit("short_row"))
     )
     hash_cp = F.coalesce(F.col("_counterpart"), F.lit(""))
@@ -239,12 +239,9 @@ def normalize_bank_feed(raw: DataFrame) -> DataFrame:
 
 
 def in_fetch_window(feed_rows: DataFrame, days: int = FEED_WINDOW_DAYS) -> Column:
-    """True for a parsed booking within the fetch date minus ``days`` and the fetch date."""
+    """True for a booking date within the fetch date minus ``days`` and the fetch date."""
     fetch_day = F.to_date(F.col("fetched_at"))
-    return (
-        F.col("amount").isNotNull()
-        & F.col("booking_date").between(F.date_sub(fetch_day, days), fetch_day)
-    )
+    return F.coalesce(F.col("booking_date").between(F.date_sub(fetch_day, days), fetch_day), F.lit(False))
 
 
 # ---------------------------------------------------------------- exchange

@@ -93,7 +93,7 @@ def monthly_cashflow_by_bank(ledger: DataFrame) -> DataFrame:
 
 
 def categorized_expenses(ledger: DataFrame, rules: DataFrame) -> DataFrame:
-    return with_category(ledger.where(F.col("amount") < 0), rules, row_key=["id"])
+    return with_category(ledger.where(F.col("amount") < 0), rules)
 
 
 def spending_by_category(ledger: DataFrame, rules: DataFrame) -> DataFrame:
@@ -310,10 +310,8 @@ def account_balance_reconciliation(balances: DataFrame, feed_rows: DataFrame) ->
     once (its first row by fetch time, statement and position).
     """
     from ledgerspark.operators.merge import first_wins
-    from ledgerspark.sources.registry import broadcast_if_small
-
     per_id = first_wins(feed_rows, ["id"], ["fetched_at", "statement_id", "pos"]).where(F.col("amount").isNotNull())
-    accounts = broadcast_if_small(
+    accounts = (
         balances.select("bank_name", F.col("iban").alias("account_iban"), F.col("fetched_at").alias("balance_at"))
     )
     booked = (

@@ -152,9 +152,9 @@ def union_bank_sources(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("csv").alias("origin"), "source_id", F.col("config_rank").alias("source_rank"),
         F.concat_ws(":", "source_file", F.col("line_no").cast("string")).alias("locator"), *N.BANK_LEDGER_COLUMNS,
     )
-    from ledgerspark.sources.registry import broadcast_if_small, sources_of_kind
+    from ledgerspark.sources.registry import sources_of_kind
 
-    feeds = broadcast_if_small(sources_of_kind(registry, "bank_feed").select(
+    feeds = (sources_of_kind(registry, "bank_feed").select(
         "source_id", F.col("source_name").alias("bank_name"), F.col("config_rank").alias("source_rank")
     ))
     rows = N.normalize_bank_feed(N.explode_feed(_t(spark, folder, "feed_statements")))

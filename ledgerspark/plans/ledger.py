@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import merge, normalize as N
-from ledgerspark.sources.registry import attach_sources, broadcast_if_small, sources_of_kind
+from ledgerspark.sources.registry import attach_sources, sources_of_kind
 from ledgerspark.sources.tables import read_table
 
 BANK_ARRIVAL = ["config_rank", "source_file", "line_no"]
@@ -62,14 +62,14 @@ def bank_export_ledger(lines: DataFrame, synced_at: str = DEFAULT_SYNCED_AT) ->
 
 def feed_rows_of_enabled(statements: DataFrame, registry: DataFrame) -> DataFrame:
     """Normalised feed bookings of banks that have an enabled bank_feed source."""
-    feeds = broadcast_if_small(sources_of_kind(registry, "bank_feed").select(F.col("source_name").alias("bank_name")))
+    feeds = (sources_of_kind(registry, "bank_feed").select(F.col("source_name").alias("bank_name")))
     enabled = statements.join(feeds, "bank_name", "left_semi")
     return N.normalize_bank_feed(N.explode_feed(enabled))
 
 
 def feed_ledger(feed_rows: DataFrame, synced_at: str = DEFAULT_SYNCED_AT) -> DataFrame:
     """Ledger rows of a feed load: in-window parsed bookings, first of each id."""
-    flagged = feed_rows.withColumn("reject_reason", F.when(~N.in_fetch_window(feed_rows), F.lit("outside_window")))
+    flagged = feed_rows.withColumn("reject_reason", F.when(~N.in_fetch_window(feed_rows), F.lit("outside_window")).when(F.col("amount").isNull(), F.lit("bad_amount")))
     won = merge.first_kept(flagged, ["id"], FEED_ARRIVAL)
     return won.select(*N.BANK_LEDGER_COLUMNS, synced_at_literal(synced_at).alias("synced_at"))
 
@@ -79,15 +79,15 @@ def feed_ledger_table(spark: SparkSession, folder: str, synced_at: str = DEFAULT
     return feed_ledger(rows, synced_at)
 
 
-def combined_ledger(csv_ledger: DataFrame, feed: DataFrame) -> DataFrame:
-    """The bank_transactions table after the CSV load and then the feed load into it."""
-    return csv_ledger.unionByName(merge.anti_join_new(feed, csv_ledger, ["id"]))
-
-
 def bank_ledger_table(spark: SparkSession, folder: str, synced_at: str = DEFAULT_SYNCED_AT) -> DataFrame:
-    """Ledger L: CSV-export rows plus feed rows whose id the exports did not store."""
-    csv = bank_export_ledger(bank_lines_table(spark, folder, dedupe=False), synced_at)
-    return combined_ledger(csv, feed_ledger_table(spark, folder, synced_at))
+    """The ledger after all loads: the first kept row of each id, export lines before feed bookings."""
+    lines = bank_lines_table(spark, folder, dedupe=False)
+    feed = feed_rows_of_enabled(read_table(spark, folder, "feed_statements"), read_table(spark, folder, "source_registry"))
+    refused = F.when(~N.in_fetch_window(feed), F.lit("outside_window")).when(F.col("amount").isNull(), F.lit("bad_amount"))
+    exported = lines.select(*N.BANK_LEDGER_COLUMNS, "reject_reason", F.lit(0).alias("origin"), *BANK_ARRIVAL)
+    fetched = feed.select(*N.BANK_LEDGER_COLUMNS, refused.alias("reject_reason"), F.lit(1).alias("origin"), *FEED_ARRIVAL)
+    won = merge.first_kept(exported.unionByName(fetched, allowMissingColumns=True), ["id"], ["origin", *BANK_ARRIVAL, *FEED_ARRIVAL])
+    return won.select(*N.BANK_LEDGER_COLUMNS, synced_at_literal(synced_at).alias("synced_at"))
 
 
 # ---------------------------------------------------------------- broker exports
@@ -152,7 +152,7 @@ def wallet_syncs(pages: DataFrame) -> DataFrame:
 def wallet_elements(pages: DataFrame) -> DataFrame:
     """Flattened wallet elements with non-null ids and their sync's order key."""
     flat = N.flatten_crypto_wallets(N.explode_wallet_pages(pages)).where(F.col("id").isNotNull())
-    syncs = broadcast_if_small(wallet_syncs(pages))
+    syncs = (wallet_syncs(pages))
     return flat.join(syncs, "sync_id", "inner")
 
 

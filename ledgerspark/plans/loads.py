@@ -2,8 +2,8 @@
 
 A load classifies every validated batch record once: rejected (with its reason),
 inserted (first in arrival order for a key not stored yet) or skipped (a later
-repeat, or a key already stored). The classification is checkpointed to the
-session's checkpoint directory, so the table append, the quarantine and the
+repeat, or a key already stored). The classification is written once to the
+cluster's shared storage, so the table append, the quarantine and the
 audit read the same materialised batch, the target is scanned once, and a lost
 executor only recomputes its own part of the batch.
 """
@@ -17,6 +17,7 @@ from ledgerspark.operators import merge
 from ledgerspark.operators.normalize import BANK_LEDGER_COLUMNS, ORDER_COLUMNS, TRADE_COLUMNS
 from ledgerspark.plans.ledger import synced_at_literal
 from ledgerspark.plans.warehouse import LoadResult, Warehouse
+from ledgerspark.plans.workspace import stored
 from ledgerspark.schemas import TABLES
 
 
@@ -35,8 +36,8 @@ def classify(wh: Warehouse, table: str, records: DataFrame, arrival: list, fixed
         F.row_number().over(w).alias("_rank"),
         F.first(F.struct(*fixed)).over(w).alias("_winner"),
     )
-    stored = wh.stored_keys_for(table, kept).withColumn("_stored", F.lit(True))
-    joined = ranked.join(stored, keys, "left")
+    known = wh.stored_keys_for(table, kept).withColumn("_stored", F.lit(True))
+    joined = ranked.join(known, keys, "left")
     status = F.when(F.col("_stored").isNotNull(), "skipped").when(F.col("_rank") == 1, "inserted").otherwise("skipped")
     collision = (F.col("_rank") > 1) & ~F.col("_winner").eqNullSafe(F.struct(*fixed))
     kept_out = joined.select("*", status.alias("load_status"), F.coalesce(collision, F.lit(False)).alias("collision")).drop(
@@ -53,8 +54,8 @@ def keyed_load(wh: Warehouse, table: str, records: DataFrame, arrival: list, col
     """Classify, append the inserted rows, quarantine the rejected ones; return counts and the classification."""
     fixed = [c for c in columns if c not in TABLES[table][1]]
     # Materialise the validated batch first, so later filters read computed columns.
-    records = records.checkpoint()
-    classified = classify(wh, table, records, arrival, fixed).checkpoint()
+    records = stored(records, "batch")
+    classified = stored(classify(wh, table, records, arrival, fixed), "classified")
     counts = classified.agg(
         F.count(F.lit(1)).alias("read"),
         F.count_if(F.col("load_status") == "rejected").alias("rejected"),
@@ -67,7 +68,7 @@ def keyed_load(wh: Warehouse, table: str, records: DataFrame, arrival: list, col
         wh.create_missing()
     wh._write(table, rows, wh.current_version(table), "append")
     bad = classified.where(F.col("load_status") == "rejected").select(*quarantine_cols, F.col("reject_reason").alias("reason"))
-    wh.append_rows(f"_quarantine/{name}", bad)
+    wh.append_unseen(f"_quarantine/{name}", bad, quarantine_cols)
     result = LoadResult(table, read=counts["read"], rejected=counts["rejected"], inserted=counts["inserted"])
     result.skipped = result.read - result.rejected - result.inserted
     return result, classified

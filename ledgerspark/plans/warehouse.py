@@ -19,14 +19,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.plans.workspace import new_folder
 from ledgerspark.schemas import TABLES
 
 PARTITION_COLUMNS = {"bank_transactions": "booking_month"}
-# Most partitions a load's batch may touch for its stored side to be pruned by a literal list.
-MAX_PRUNED_PARTITIONS = 5000
 MONTH_FORMAT = "yyyy-MM"
 
 
@@ -56,17 +55,8 @@ def list_dirs(spark: SparkSession, path: str) -> list:
 
 
 def scratch_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for ``name`` under the session's checkpoint directory.
-
-    The checkpoint directory is the shared folder the cluster names for
-    reliable intermediate data; it must be set on the session.
-    """
-    import uuid
-
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set a checkpoint directory on the session (SparkContext.setCheckpointDir)")
-    return f"{base.rstrip('/')}/ledgerspark-{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for ``name`` on the storage that all executors share."""
+    return new_folder(spark, f"ledgerspark-{name}")
 
 
 @dataclass
@@ -161,13 +151,9 @@ class Warehouse:
     def stored_keys_for(self, table: str, batch: DataFrame) -> DataFrame:
         """Stored key columns, restricted to the partitions the batch touches.
 
-        For the month-partitioned ledger, the batch's distinct months (at most one
-        per calendar month) are read and the stored scan is pruned to those
-        partitions; beyond a bound they are semi-joined instead. Other tables
-        return all stored keys.
+        For the month-partitioned ledger, the stored scan is pruned to the range
+        from the batch's first month to its last. Other tables return all stored keys.
         """
-        from ledgerspark.sources.registry import broadcast_if_small
-
         _, keys = TABLES[table]
         v = self.current_version(table)
         if v is None:
@@ -175,42 +161,22 @@ class Warehouse:
         part = PARTITION_COLUMNS.get(table)
         stored = self.spark.read.schema(self._file_schema(table)).parquet(self.version_path(table, v))
         if part:
-            months = self._with_partition(table, batch).select(part).distinct()
-            head = [r[0] for r in months.limit(MAX_PRUNED_PARTITIONS + 1).collect()]
-            if len(head) <= MAX_PRUNED_PARTITIONS:
-                # A bounded list of months becomes a partition filter: only those folders are listed and read.
-                stored = stored.where(F.col(part).isin(head))
-            else:
-                stored = stored.join(broadcast_if_small(months), part, "left_semi")
+            first, last = self._with_partition(table, batch).agg(F.min(part), F.max(part)).first()
+            stored = stored.where(F.col(part).between(F.lit(first), F.lit(last)))
         return stored.select(*keys)
 
-    def append_new(self, table: str, rows: DataFrame, counted: dict | None = None) -> LoadResult:
-        """Append the rows (one per key) whose key is not stored yet; never rewrite stored rows.
-
-        ``rows`` must already hold one row per key (first-wins applied). The
-        inserted count is observed on the rows as they are written.
-        """
-        _, keys = TABLES[table]
-        if not self.exists(table):
-            self.create_missing()
-        new = rows.join(self.stored_keys_for(table, rows), keys, "left_anti")
-        obs = Observation(f"insert_{table}")
-        observed = new.observe(obs, F.count(F.lit(1)).alias("inserted"))
-        self._write(table, observed, self.current_version(table), "append")
-        inserted = int(obs.get.get("inserted", 0))
-        result = LoadResult(table, inserted=inserted)
-        if counted:
-            result.read = counted.get("read", 0)
-            result.rejected = counted.get("rejected", 0)
-            result.skipped = result.read - result.rejected - inserted
-        return result
-
     def write_version(self, table: str, df: DataFrame) -> int:
         """Write ``df`` as the next version of ``table``; it becomes current once complete."""
         nxt = (self.current_version(table) or 0) + 1
         self._write(table, df, nxt, "errorifexists")
         return nxt
 
+    def append_unseen(self, table_path: str, df: DataFrame, keys: list) -> None:
+        """Append the rows whose key a side table does not hold yet, so a repeated load adds nothing."""
+        if path_exists(self.spark, f"{self.root}/{table_path}"):
+            df = df.join(self.read_side(table_path).select(*keys), keys, "left_anti").select(*df.columns)
+        self.append_rows(table_path, df)
+
     def append_rows(self, table_path: str, df: DataFrame) -> None:
         """Append free-form rows (quarantine, audits) to a side table under the root."""
         df.write.mode("append").parquet(f"{self.root}/{table_path}")

@@ -2,20 +2,17 @@
 
 Spark's CSV reader binds a user schema by position, which silently swaps values
 when files in one folder order their columns differently. The scan here reads
-every file once without a header (all strings, wide enough for any line), in
-multi-line mode so quoted line breaks stay inside a cell. Multi-line files are
-not split, so each file is read whole, in order, by one task; a small
-per-partition Arrow step then takes each file's first record as its header and
-moves every cell to the field that header names. Nothing is shuffled.
-
-Spark returns empty cells and cells beyond a line's end alike as null, so the
-cell count of a line comes from its raw text: every line is narrower than the
-wide read schema, so Spark keeps its raw text in the corrupt-record column, and
-the count is one more than the delimiters outside quotes.
+every file once without a header, in multi-line mode so quoted line breaks stay
+inside a cell. Multi-line files are not split, so each file is read whole, in
+order, by one task. The read schema has a single cell, so Spark keeps the text of
+every record that has more in the corrupt-record column; a small per-partition
+step splits it, takes each file's first record as its header and moves the cells
+to the fields that header names. Lines may have any number of cells. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
+import csv
 import sys
 
 from pyspark import cloudpickle
@@ -36,11 +33,7 @@ from ledgerspark.sources.registry import sources_of_kind
 # tasks do not depend on the package being importable on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Widest line read; longer lines keep their first cells.
-MAX_CELLS = 64
 CORRUPT_COLUMN = "_raw_line"
-# A quoted cell, with doubled quotes inside.
-QUOTED_CELL = r'"(?:[^"]|"")*"'
 BYTE_ORDER_MARK = "﻿"
 
 MANUAL_TRADE_COLUMNS = ["date", "type", "isin", "name", "shares", "price", "total", "currency"]
@@ -57,12 +50,12 @@ def _bind_schema(cells: list) -> StructType:
     )
 
 
-def _binder(raw_by_header: dict, cells: list, root: str, trim_headers: bool):
+def _binder(raw_by_header: dict, cells: list, root: str, trim_headers: bool, sep: str, quote: str):
     """Per-partition function: bind each file's cells by its first record."""
     import pandas as pd
 
-    width = [f"_c{i}" for i in range(MAX_CELLS)]
     prefix = root.rstrip("/") + "/" if root else ""
+    columns = ["source_file", "landed_at", "line_no", "cell_count", *cells]
 
     def relative(path: str) -> str:
         for p in (prefix, prefix.replace("file:", "", 1), "file:" + prefix):
@@ -70,50 +63,30 @@ def _binder(raw_by_header: dict, cells: list, root: str, trim_headers: bool):
                 return path[len(p):]
         return path
 
+    def places(header: list) -> list:
+        names = [h.strip() if trim_headers else h for h in [header[0].lstrip(BYTE_ORDER_MARK), *header[1:]]]
+        found: dict = {}
+        for at, name in enumerate(names):
+            if name in raw_by_header:
+                found.setdefault(raw_by_header[name], at)
+        return [found.get(c) for c in cells]
+
     def bind(batches):
-        current, mapping, line = None, None, 1
+        csv.field_size_limit(sys.maxsize)
+        current, source, wanted, line = None, None, [], 1
         for pdf in batches:
-            if pdf.empty:
-                continue
-            pieces = []
-            # Files are contiguous within a partition; split the batch into runs of one file.
-            run_id = (pdf["file_path"] != pdf["file_path"].shift()).cumsum()
-            for _, run in pdf.groupby(run_id, sort=True):
-                path = run["file_path"].iloc[0]
-                values = run[width]
+            out = []
+            for path, landed, raw, only in zip(pdf["file_path"], pdf["file_time"], pdf[CORRUPT_COLUMN], pdf["_c0"], strict=True):
+                whole = isinstance(raw, str)
+                record = next(csv.reader([raw.rstrip("\r\n")], delimiter=sep, quotechar=quote), [""]) if whole else [only or ""]
                 if path != current:
-                    header = [h for h in values.iloc[0].tolist()]
-                    if header and isinstance(header[0], str):
-                        header[0] = header[0].lstrip(BYTE_ORDER_MARK)
-                    names = [(h.strip() if trim_headers else h) if isinstance(h, str) else None for h in header]
-                    mapping = {}
-                    for pos, h in enumerate(names):
-                        raw = raw_by_header.get(h)
-                        if raw is not None and raw not in mapping:
-                            mapping[raw] = pos
-                    current, line = path, 1
-                    values = values.iloc[1:]
-                if values.empty:
+                    current, source, wanted, line = path, relative(path), places(record), 1
                     continue
-                n = len(values)
-                counts = run["cell_count"].iloc[len(run) - n:].to_numpy()
-                out = pd.DataFrame({
-                    "source_file": relative(path),
-                    "landed_at": run["file_time"].iloc[0],
-                    "line_no": range(line + 1, line + 1 + n),
-                    "cell_count": counts,
-                })
-                line += n
-                for c in cells:
-                    pos = mapping.get(c)
-                    if pos is None:
-                        out[c] = None
-                    else:
-                        col = values[f"_c{pos}"].to_numpy()
-                        out[c] = [v if isinstance(v, str) and v != "" else None for v in col]
-                pieces.append(out)
-            if pieces:
-                yield pd.concat(pieces, ignore_index=True)
+                line += 1
+                n = len(record)
+                out.append((source, landed, line, n, *(record[at] or None if at is not None and at < n else None for at in wanted)))
+            if out:
+                yield pd.DataFrame(out, columns=columns)
 
     return bind
 
@@ -142,10 +115,9 @@ def scan_csv(spark: SparkSession, paths: list, raw_by_header: dict, cells: list,
     schema = _bind_schema(cells)
     if not existing:
         return spark.createDataFrame([], schema)
-    wide = StructType([StructField(f"_c{i}", StringType()) for i in range(MAX_CELLS)]
-                      + [StructField(CORRUPT_COLUMN, StringType())])
+    single = StructType([StructField("_c0", StringType()), StructField(CORRUPT_COLUMN, StringType())])
     reader = (
-        (spark.readStream if stream else spark.read).schema(wide)
+        (spark.readStream if stream else spark.read).schema(single)
         .option("header", False)
         .option("sep", sep)
         .option("quote", quote)
@@ -159,20 +131,16 @@ def scan_csv(spark: SparkSession, paths: list, raw_by_header: dict, cells: list,
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", recursive)
     )
-    unquoted = F.regexp_replace(F.col(CORRUPT_COLUMN), QUOTED_CELL, "")
-    cell_count = F.when(F.col(CORRUPT_COLUMN).isNull(), F.lit(MAX_CELLS)).otherwise(
-        F.size(F.split(unquoted, "\\" + sep if sep in ".|^$" else sep, -1))
-    )
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.csv(existing[0]) if stream else reader.csv(existing)
     df = source.select(
-        *[f"_c{i}" for i in range(MAX_CELLS)],
-        cell_count.cast("int").alias("cell_count"),
+        "_c0",
+        CORRUPT_COLUMN,
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("file_time"),
     )
-    return df.mapInPandas(_binder(raw_by_header, cells, root, trim_headers), schema)
+    return df.mapInPandas(_binder(raw_by_header, cells, root, trim_headers, sep, quote), schema)
 
 
 def _source_paths(registry: DataFrame, kind: str, root: str, enabled_only: bool) -> list:

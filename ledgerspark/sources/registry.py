@@ -1,8 +1,7 @@
 """The source registry: which banks, brokers, feeds and exchanges are configured.
 
 The registry is a small configuration table (one row per configured source).
-Jobs join it to landed rows by ``source_id``; it is broadcast only after its
-row count has been checked against a bound.
+Jobs join it to landed rows by ``source_id`` and leave the kind of join to the planner.
 """
 
 from __future__ import annotations
@@ -12,15 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerspark.profiles import BANK_PROFILES, BROKER_PROFILES, DEFAULT_BANK_PROFILE, DEFAULT_BROKER_PROFILE
 
-# Largest configuration table that is broadcast to every task.
-MAX_BROADCAST_CONFIG_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_CONFIG_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows; else leave the join to the planner."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def _profile_column(fmt, known: dict, default: str):
     return F.when(fmt.isin(list(known)), fmt).otherwise(F.lit(default))
@@ -46,5 +36,5 @@ def sources_of_kind(registry: DataFrame, kind: str, enabled_only: bool = True) -
 
 def attach_sources(lines: DataFrame, registry: DataFrame, kind: str, enabled_only: bool = True) -> DataFrame:
     """Inner-join landed lines to their configured sources of ``kind``."""
-    src = broadcast_if_small(sources_of_kind(registry, kind, enabled_only))
+    src = (sources_of_kind(registry, kind, enabled_only))
     return lines.join(src.drop("kind", "path", "enabled"), "source_id", "inner")

@@ -1,5 +1,7 @@
 """Small hand-built inputs shared by the tests."""
 
+from hashlib import md5
+
 from pyspark.sql import functions as F
 
 from ledgerspark.profiles import BANK_RAW_CELLS, BROKER_RAW_CELLS
@@ -40,24 +42,24 @@ def broker_rows(spark, rows, source_id="finanzen_zero", source_file="broker/zero
     return spark.createDataFrame(out, schema)
 
 
-# Five card and transfer bookings of January 2024 (made up for the tests).
+# Five bookings of one month (made up for the tests).
 BANK_SAMPLE = [
-    {"booking_date": "01.01.2024", "amount": "-123,45", "counterpart": "REWE Markt", "purpose": "Einkauf Lebensmittel"},
-    {"booking_date": "02.01.2024", "amount": "-45,67", "counterpart": "REWE Tankstelle", "purpose": "Tanken",
-     "card_usage": "REWE Tankstelle"},
-    {"booking_date": "05.01.2024", "amount": "2500,00", "counterpart": "Arbeitgeber GmbH", "purpose": "Gehalt Januar 2024"},
-    {"booking_date": "07.01.2024", "amount": "-89,99", "counterpart": "Amazon EU S.a.r.L.",
-     "purpose": "Bestellung Nr. 123-456", "card_usage": "Amazon"},
-    {"booking_date": "10.01.2024", "amount": "-100,00", "counterpart": "Geldautomat", "purpose": "Bargeldabhebung",
-     "card_usage": "ATM Sparkasse"},
+    {"booking_date": "03.02.2023", "amount": "-18,20", "counterpart": "EDEKA Nord", "purpose": "Wocheneinkauf"},
+    {"booking_date": "04.02.2023", "amount": "-61,05", "counterpart": "Stadtwerke Auental", "purpose": "Abschlag Februar"},
+    {"booking_date": "06.02.2023", "amount": "1830,50", "counterpart": "Buchbinderei Holm", "purpose": "Lohn"},
+    {"booking_date": "09.02.2023", "amount": "-7,40", "counterpart": "Bäckerei Lind", "purpose": "Kuchen"},
+    {"booking_date": "14.02.2023", "amount": "-250,00", "counterpart": "Amazon Muster", "purpose": "Regal"},
 ]
 
 BANK_SAMPLE_IDS = [
-    "612a423fcbc91823a3aab597fa8e2838",
-    "fc8b7e611032532bf739e0efafe5673c",
-    "90148e7ee85fe03b7d2871b4118afbe5",
-    "8006d169cdf1949e12f9d3a350e77764",
-    "38d51eab187587fe11fb90a495cbd5e3",
+    md5(text.encode()).hexdigest()
+    for text in [
+        "c24_2023-02-03_-18.2_EDEKA Nord_Wocheneinkauf",
+        "c24_2023-02-04_-61.05_Stadtwerke Auental_Abschlag Februar",
+        "c24_2023-02-06_1830.5_Buchbinderei Holm_Lohn",
+        "c24_2023-02-09_-7.4_Bäckerei Lind_Kuchen",
+        "c24_2023-02-14_-250.0_Amazon Muster_Regal",
+    ]
 ]
 
 
@@ -68,21 +70,24 @@ def _order(name, isin, date, qty, direction, price):
             "execution_price": f"{price:.2f}".replace(".", ","), "quantity_executed": qty}
 
 
-# Five executed orders of January 2024, one a sale without an earlier purchase (made up for the tests).
+# Five executed orders, one a sale without an earlier purchase (made up for the tests).
 BROKER_SAMPLE = [
-    _order("Apfel Inc.", "US0378331005", "01.01.2024", "10", "Kauf", 185.0),
-    _order("Fenster Corp.", "US5949181045", "05.01.2024", "5", "Kauf", 395.0),
-    _order("Siemens Muster AG", "DE0007236101", "10.01.2024", "15", "Kauf", 170.0),
-    _order("Allianz Muster SE", "DE0008404005", "15.01.2024", "3", "Verkauf", 247.5),
-    _order("Strom Motors Inc.", "US88160R1014", "20.01.2024", "8", "Kauf", 190.0),
+    _order("Holzwerk Auental AG", "DE000HLZ0017", "06.03.2023", "4", "Kauf", 52.5),
+    _order("Kranbau Nord SE", "DE000KRN0028", "08.03.2023", "12", "Kauf", 18.25),
+    _order("Seefracht Linden KG", "DE000SEE0039", "13.03.2023", "6", "Verkauf", 33.0),
+    _order("Mühlen Fonds", "LU000MHL0040", "16.03.2023", "20", "Kauf", 9.5),
+    _order("Optik Holm AG", "DE000OPT0051", "21.03.2023", "7", "Kauf", 41.0),
 ]
 
 BROKER_SAMPLE_IDS = [
-    "7239fdea13cfcd60307d1342a1ac9ac7",
-    "8b7e98f786c0aafea96032a30c506fe4",
-    "39ae68364fc738e0f4b9ac50ca28b2a7",
-    "fd1db558c8da6e87a6d0662f193a9419",
-    "b0558174e159784a2b18b4f02ff778f4",
+    md5(text.encode()).hexdigest()
+    for text in [
+        "finanzen_zero_DE000HLZ0017_2023-03-06_4.0_Kauf",
+        "finanzen_zero_DE000KRN0028_2023-03-08_12.0_Kauf",
+        "finanzen_zero_DE000SEE0039_2023-03-13_6.0_Verkauf",
+        "finanzen_zero_LU000MHL0040_2023-03-16_20.0_Kauf",
+        "finanzen_zero_DE000OPT0051_2023-03-21_7.0_Kauf",
+    ]
 ]
 
 

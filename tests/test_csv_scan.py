@@ -50,3 +50,15 @@ def test_manual_trades_are_trimmed_and_typed(spark, tmp_path):
     assert (str(rows[0]["date"]), rows[0]["type"], str(rows[0]["shares"]), str(rows[0]["total"])) == (
         "2024-01-02", "BUY", "1.50000000", "15.38")
     assert rows[1]["date"] is None and rows[1]["shares"] is None and rows[1]["type"] == "buy"
+
+
+def test_wide_header_and_very_long_quoted_cell(spark, tmp_path):
+    # A made-up export: 80 columns before the known ones, and a purpose of 100,000 characters.
+    extra = ",".join(f"Spalte{i}" for i in range(80))
+    text = "a, ""b""\n" * 12_500
+    quoted = text.replace('"', '""')
+    _write(f"{tmp_path}/w/a.csv", f'{extra},Buchungsdatum,Betrag,Verwendungszweck\n{"," * 80}01.01.2024,"-1,50","{quoted}"\n')
+    df = csv_exports.scan_csv(spark, [f"{tmp_path}/w"], BANK_PROFILES["c24"].raw_by_header, ["booking_date", "amount", "purpose"], ",")
+    [row] = df.collect()
+    assert (row["booking_date"], row["amount"], row["cell_count"]) == ("01.01.2024", "-1,50", 83)
+    assert row["purpose"] == text

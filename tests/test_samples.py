@@ -28,31 +28,31 @@ def test_bank_sample_reports(spark):
     ledger = _bank_ledger(spark)
     [m] = R.monthly_cashflow(ledger).collect()
     assert (str(m["month"]), m["expenses"], m["income"], m["net"]) == (
-        "2024-01-01", Decimal("-359.11"), Decimal("2500.00"), Decimal("2140.89"))
+        "2023-02-01", Decimal("-336.65"), Decimal("1830.50"), Decimal("1493.85"))
     [s] = R.bank_summary(ledger).collect()
     assert (s["transaction_count"], str(s["earliest"]), str(s["latest"]), s["balance"]) == (
-        5, "2024-01-01", "2024-01-10", Decimal("2140.89"))
+        5, "2023-02-03", "2023-02-14", Decimal("1493.85"))
     cats = [(r["category"], r["total"]) for r in R.spending_by_category(ledger, rules(spark)).collect()]
-    # 'Amazon EU' does not contain the upper-case 'AMAZON', so it stays Other.
-    assert cats == [("Other", Decimal("-189.99")), ("Groceries", Decimal("-169.12"))]
+    # 'Amazon Muster' does not contain the upper-case 'AMAZON', so it stays Other.
+    assert cats == [("Other", Decimal("-318.45")), ("Groceries", Decimal("-18.20"))]
     assert [r["amount"] for r in R.top_expenses(ledger).collect()] == [
-        Decimal("-123.45"), Decimal("-100.00"), Decimal("-89.99"), Decimal("-45.67")]
-    assert [r["amount"] for r in R.top_income(ledger).collect()] == [Decimal("2500.00")]
+        Decimal("-250.00"), Decimal("-61.05"), Decimal("-18.20"), Decimal("-7.40")]
+    assert [r["amount"] for r in R.top_income(ledger).collect()] == [Decimal("1830.50")]
 
 
 def test_broker_sample(spark):
     orders = _orders(spark)
     assert sorted(r["id"] for r in orders.collect()) == sorted(BROKER_SAMPLE_IDS)
     [b] = R.broker_summary(orders).collect()
-    assert (b["order_count"], str(b["earliest"]), str(b["latest"])) == (5, "2024-01-01", "2024-01-20")
+    assert (b["order_count"], str(b["earliest"]), str(b["latest"])) == (5, "2023-03-06", "2023-03-21")
     portfolio = R.securities_portfolio(orders)
     values = [(r["isin"], round(r["position_value"], 2)) for r in R.portfolio_valuation(portfolio).collect()]
-    assert values == [("DE0007236101", 2550.0), ("US5949181045", 1975.0), ("US0378331005", 1850.0),
-                      ("US88160R1014", 1520.0)]
+    assert values == [("DE000OPT0051", 287.0), ("DE000KRN0028", 219.0), ("DE000HLZ0017", 210.0),
+                      ("LU000MHL0040", 190.0)]
     wallets = spark.createDataFrame([], "id string, balance_eur decimal(12,2)")
     [w] = R.wealth_overview(_bank_ledger(spark), portfolio, wallets).collect()
     assert (w["bank_total"], w["depot_total"], w["crypto_total"], w["total_wealth"]) == (
-        Decimal("2140.89"), Decimal("7895.00"), Decimal("0.00"), Decimal("10035.89"))
+        Decimal("1493.85"), Decimal("906.00"), Decimal("0.00"), Decimal("2399.85"))
 
 
 def test_empty_tables_give_zero_wealth(spark):

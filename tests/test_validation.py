@@ -83,5 +83,6 @@ def test_feed_normalisation_and_window(spark):
 
     assert got[0]["id"] == hashlib.md5(b"DE1_2024-03-01_-5.00_").hexdigest()
     assert str(got[1]["booking_date"]) == "2023-12-01" and got[2]["amount"] is None
-    kept = rows.where(N.in_fetch_window(rows)).collect()
-    assert [r["pos"] for r in kept] == [0]
+    in_window = rows.where(N.in_fetch_window(rows)).collect()
+    assert [(r["pos"], r["amount"] is None) for r in in_window] == [(0, False), (2, True)]
+    assert [r["id"] for r in L.feed_ledger(rows).collect()] == [got[0]["id"]]
