@@ -9,7 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHE_ENTRIES = 250_000
+CACHE_ENTRIES = 600_000
 
 # White space before a space that white space or the end follows: there a byte-level
 # tokenizer's own split does not fall before the space.

@@ -104,15 +104,11 @@ class ShardIndex:
             arrays[name][slot] = values
         return cls(arrays)
 
-    def find(self, key: int) -> tuple[int, np.ndarray] | None:
-        """Where the key's ids begin and how many each of its documents has; None for an absent key."""
-        keys = np.array([key], np.int64)
-        slot = int(self.slot_of(keys)[0])
-        a = self.arrays
-        if slot < 0 or a["print"][slot] != _fingerprint(keys)[0]:
-            return None
-        row = int(a["row"][slot])
-        return int(a["begin"][slot]), a["lengths"][row : row + int(a["rows"][slot])]
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each key: where its ids begin, its first document's place in `lengths`, and how many documents it has (0: absent)."""
+        a, slot = self.arrays, self.slot_of(keys)
+        known = (slot >= 0) & (a["print"][slot] == _fingerprint(keys))
+        return a["begin"][slot], a["row"][slot], np.where(known, a["rows"][slot], 0)
 
     def save(self) -> bytes:
         np.savez(file := io.BytesIO(), **self.arrays)
@@ -187,9 +183,9 @@ def _read_shards(batches: Iterator[pa.RecordBatch], folder: str):
             out: list[tuple] = []
             with store.open_input_file(f"{path}/{shard['shard']}.ids") as file:
                 width = shard["id_bytes"]
-                for key in index.arrays["keys"].tolist():
-                    begin, lengths = index.find(key)
-                    for n in lengths.tolist():
+                keys, all_lengths = index.arrays["keys"], index.arrays["lengths"].tolist()
+                for key, begin, row, rows in zip(keys.tolist(), *(x.tolist() for x in index.find(keys)), strict=True):
+                    for n in all_lengths[row : row + rows]:
                         ids = np.frombuffer(file.read_at(n * width, begin * width), f"<u{width}")
                         out.append((key, shard["start"] + begin, n, zlib.crc32(ids.astype("<u4").tobytes())))
                         begin += n
@@ -227,8 +223,10 @@ class TokenStore:
             if shard.shard not in self.indexes:
                 with self.store.open_input_file(f"{self.path}/{shard.shard}.index") as file:
                     self.indexes[shard.shard] = ShardIndex.load(file.read())
-            if (found := self.indexes[shard.shard].find(key)) is not None:
-                begin, lengths = found
+            index = self.indexes[shard.shard]
+            begin, row, rows = (int(x[0]) for x in index.find(np.array([key], np.int64)))
+            if rows:
+                lengths = index.arrays["lengths"][row : row + rows]
                 with self.store.open_input_file(f"{self.path}/{shard.shard}.ids") as file:
                     data = file.read_at(int(lengths.sum()) * shard.id_bytes, begin * shard.id_bytes)
                 return np.split(np.frombuffer(data, f"<u{shard.id_bytes}"), np.cumsum(lengths)[:-1].astype(int))
