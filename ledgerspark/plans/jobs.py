@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark import functions as LF
-from ledgerspark.operators import merge, normalize as N, quality, reports as R
+from ledgerspark.operators import merge, normalize as N, planning, quality, reports as R
 from ledgerspark.plans import ledger as L
+from ledgerspark.plans.workspace import stored
 from ledgerspark.sources.registry import attach_sources
 from ledgerspark.sources.tables import read_table
 
@@ -371,6 +372,69 @@ def wealth_overview(spark: SparkSession, folder: str) -> DataFrame:
     return R.wealth_overview(_ledger(spark, folder), portfolio, L.wallets_table(spark, folder))
 
 
+# ---------------------------------------------------------------- budgets, gains, holdings over time
+
+
+def monthly_budget_overrun(spark: SparkSession, folder: str) -> DataFrame:
+    """Months and categories in which spending exceeded the budget, and by how much."""
+    return planning.monthly_budget_overrun(monthly_spending_by_category(spark, folder), _t(spark, folder, "budgets"))
+
+
+def recurring_payments(spark: SparkSession, folder: str, min_months: int = 3) -> DataFrame:
+    """Subscriptions and other fixed costs: the same amount to the same counterpart month after month."""
+    return planning.recurring_payments(_ledger(spark, folder), min_months)
+
+
+def wallet_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily EUR value of every crypto wallet, carried forward between syncs."""
+    return planning.wallet_value_history(L.wallet_elements(_t(spark, folder, "crypto_wallet_pages")))
+
+
+def security_realised_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Realised gain per security under average-cost accounting."""
+    return planning.security_realised_gains(L.orders_table(spark, folder))
+
+
+def build_portfolio_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdings at each month end, also stored in portfolio_snapshots, from which net worth is read."""
+    from ledgerspark.plans.loads import store_month_ends
+    from ledgerspark.plans.warehouse import Warehouse, scratch_root
+
+    elements = L.wallet_elements(_t(spark, folder, "crypto_wallet_pages"))
+    holdings = stored(planning.month_end_holdings(L.orders_table(spark, folder), elements), "holdings")
+    wh = Warehouse(spark, scratch_root(spark, "month-ends"))
+    store_month_ends(wh, holdings)
+    wh.register_views()
+    return holdings
+
+
+def portfolio_tracker_export(spark: SparkSession, folder: str) -> DataFrame:
+    """All trades as one list, also written as CSV files for a portfolio tracker."""
+    from ledgerspark.plans.warehouse import scratch_root
+    from ledgerspark.sources.csv_exports import typed_manual_trades
+
+    manual = typed_manual_trades(L.distinct_lines(_t(spark, folder, "manual_trades")))
+    found = stored(planning.tracker_trades(L.orders_table(spark, folder), L.trades_table(spark, folder), manual), "trades")
+    found.drop("origin", "ref").write.option("header", True).csv(scratch_root(spark, "tracker-export"))
+    return found
+
+
+def lookback_sync(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, days_back: int | None = DEFAULT_DAYS_BACK) -> DataFrame:
+    """Rows that a load of only recent bookings and executions stores."""
+    from ledgerspark.plans.sync import sync_recent
+    from ledgerspark.plans.warehouse import Warehouse, scratch_root
+
+    wh = Warehouse(spark, scratch_root(spark, "recent"))
+    sync_recent(wh, L.bank_lines_table(spark, folder), L.broker_lines_table(spark, folder), as_of, days_back)
+    bank = wh.read("bank_transactions").select(
+        F.lit("bank_transactions").alias("table_name"), "id", F.col("booking_date").alias("event_date"), F.lit(None).cast("string").alias("status")
+    )
+    orders = wh.read("securities_orders").select(
+        F.lit("securities_orders").alias("table_name"), "id", F.col("execution_date").alias("event_date"), "status"
+    )
+    return bank.unionByName(orders)
+
+
 def load_all_tables(spark: SparkSession, folder: str, wh) -> None:
     """Write the five ledger tables, as the loads leave them, into warehouse ``wh``."""
     wh.write_version("bank_transactions", _ledger(spark, folder))

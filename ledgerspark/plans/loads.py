@@ -136,6 +136,15 @@ def load_snapshot_rows(wh: Warehouse, rows: DataFrame) -> tuple:
     )
 
 
+def store_month_ends(wh: Warehouse, holdings: DataFrame) -> None:
+    """Append month-end holdings, rounded to cents, that portfolio_snapshots does not hold yet."""
+    wh.create_missing()
+    rows = holdings.withColumn("value_eur", F.round("value_eur", 2))
+    known = wh.read("portfolio_snapshots").select("snapshot_date", "asset_symbol", F.col("asset_type").alias("known_type"))
+    same = [rows[c] == known[c] for c in ("snapshot_date", "asset_symbol")] + [rows["asset_type"].eqNullSafe(known["known_type"])]
+    wh._write("portfolio_snapshots", stored(rows.join(known, same, "left_anti"), "month-ends"), wh.current_version("portfolio_snapshots"), "append")
+
+
 # ---------------------------------------------------------------- wallets
 
 

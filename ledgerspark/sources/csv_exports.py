@@ -187,11 +187,14 @@ def scan_manual_trades(spark: SparkSession, paths: list, root: str = "", recursi
     trimmed. Dates are year-month-day, null when invalid or empty; numbers use a
     dot and are null when empty or unparseable. Rows are never dropped.
     """
-    from ledgerspark import functions as LF
-
     by_header = {c: c for c in MANUAL_TRADE_COLUMNS}
-    raw = scan_csv(spark, paths, by_header, MANUAL_TRADE_COLUMNS, ",", root=root, recursive=recursive,
-                   trim_headers=True)
+    return typed_manual_trades(scan_csv(spark, paths, by_header, MANUAL_TRADE_COLUMNS, ",", root=root, recursive=recursive,
+                                        trim_headers=True))
+
+
+def typed_manual_trades(raw: DataFrame) -> DataFrame:
+    """All-string lines of the hand-kept trade list with trimmed text, dates and decimals."""
+    from ledgerspark import functions as LF
 
     def text(c):
         return F.nullif(LF.utrim(F.col(c)), F.lit(""))
