@@ -159,13 +159,15 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     marks = labels.filter(F.col("quality").isNotNull()).groupBy(F.col(key).alias("_of")).agg(F.min("quality").alias("_quality"))
     marked = docs.select(key, text).join(marks, docs[key] == marks["_of"], "left")
     weights = fit_wording(marked, F.col("_quality") == 1, text)
-    known = marked.filter("_quality is not null")
-    return QualityRules(weights, find_cut(known, marks, weights, key, text))
+    return QualityRules(weights, find_cut(docs, marks, weights, key, text))
 
 
-def find_cut(known: DataFrame, marks: DataFrame, weights: np.ndarray, key: str, text: str) -> float | None:
-    """The score that best separates labelled documents, from a histogram over all of them."""
-    scores = measure(known, weights, key, text).filter("not base_failed").join(marks, F.col(key) == marks["_of"])
+def find_cut(docs: DataFrame, marks: DataFrame, weights: np.ndarray, key: str, text: str) -> float | None:
+    """The score that best separates labelled documents, from a histogram over all of them.
+
+    All documents are scored where they lie, so that only scores move to the labels, not texts.
+    """
+    scores = measure(docs, weights, key, text).filter("not base_failed").join(marks, F.col(key) == marks["_of"])
     step = F.round(F.col("score") * SCORE_STEPS).cast("int")
     rows = sorted(scores.groupBy(step.alias("step")).agg(F.sum((F.col("_quality") == 1).cast("long")), F.sum((F.col("_quality") == 0).cast("long"))).collect())
     table = np.array(rows, float).reshape(-1, 3)
