@@ -20,8 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerspark.llm.words import Words, chunks, mix
+from ledgerspark.plans.workspace import stored
 
 BUCKETS = 1 << 14
 REPEAT_WINDOW = 8
@@ -29,6 +31,8 @@ SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 SCORE_STEPS = 200
+MOST_LABELS = 100_000
+HASH_STEPS = 1 << 30
 
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[list(SYMBOLS)] = 1
@@ -123,12 +127,18 @@ def _measure(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator
             yield pa.RecordBatch.from_arrays([*rest, *(pa.array(x) for x in columns)], names=names)
 
 
+def _measured(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    """All columns of the rows but text, with the measures and whether the base rules reject the text."""
+    carried = [x for x in rows.schema if x.name != "text"]
+    measured = rows.mapInArrow(lambda x: _measure(x, weights), StructType([*carried, *StructType.fromDDL(MEASURES)]))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    return measured.withColumn("base_failed", failed)
+
+
 def measure(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Counts and wording score of every document, and whether the base rules reject it."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    measured = rows.mapInArrow(lambda x: _measure(x, weights), f"key long, {MEASURES}")
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    return measured.withColumnRenamed("key", key).withColumn("base_failed", failed)
+    return _measured(rows, weights).withColumnRenamed("key", key)
 
 
 @dataclass
@@ -138,38 +148,53 @@ class QualityRules:
     weights: np.ndarray
     cut: float | None
 
+    @property
+    def _kept(self) -> Column:
+        liked = F.lit(True) if self.cut is None else F.col("score") >= F.lit(self.cut)
+        return ~F.col("base_failed") & liked
+
     def judge(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """All measures of every document, and kept: false if a base rule or the score rejects it."""
-        liked = F.lit(True) if self.cut is None else F.col("score") >= F.lit(self.cut)
-        return measure(docs, self.weights, key, text).withColumn("kept", ~F.col("base_failed") & liked)
+        return measure(docs, self.weights, key, text).withColumn("kept", self._kept)
 
-    def keep(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """The kept documents with all their columns; of rows that share an id, all stay if one is kept."""
-        kept = self.judge(docs, key, text).filter("kept").select(F.col(key).alias("_kept"))
-        return docs.join(kept, docs[key].eqNullSafe(kept["_kept"]), "left_semi")
+    def keep(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """The kept documents with all their columns; each row is judged where it lies, by its own text."""
+        rows = docs.select(F.struct("*").alias("document"), F.col(text).alias("text"))
+        return _measured(rows, self.weights).filter(self._kept).select("document.*")
 
 
-def fit_quality_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> QualityRules:
+def fit_quality_rules(docs: DataFrame, labels: DataFrame, most_labels: int = MOST_LABELS, key: str = "doc_id", text: str = "text") -> QualityRules:
     """Learn the wording of documents labelled 1 against the whole corpus, then the cut.
 
-    labels: the key and quality (1: trusted, 0: bad), for some documents. The cut is the
-    middle of the scores between which the share of good documents kept plus the share of
-    bad ones rejected is highest; documents that the base rules reject have no say.
+    labels: the key and quality (1: trusted, 0: bad), for some documents. About most_labels of
+    them are used, chosen by the hash of their key (all, if there are fewer). The marks are
+    then small enough to go to every task, so no text moves. The corpus side of the
+    ratio counts every document.
     """
-    marks = labels.filter(F.col("quality").isNotNull()).groupBy(F.col(key).alias("_of")).agg(F.min("quality").alias("_quality"))
-    marked = docs.select(key, text).join(marks, docs[key] == marks["_of"], "left")
+    marks = stored(sample_labels(labels, most_labels, key), "marks")
+    marked = docs.select(key, text).join(F.broadcast(marks), docs[key] == marks["_of"], "left")
     weights = fit_wording(marked, F.col("_quality") == 1, text)
     return QualityRules(weights, find_cut(docs, marks, weights, key, text))
 
 
+def sample_labels(labels: DataFrame, most: int, key: str) -> DataFrame:
+    """(_of, _quality) of about so many labelled keys; a key labelled twice counts as bad if one label says so."""
+    known = labels.filter(F.col("quality").isNotNull() & F.col(key).isNotNull())
+    share = min(1.0, most / max(1, known.count()))
+    chosen = known.filter(F.pmod(F.xxhash64(key), F.lit(HASH_STEPS)) < int(share * HASH_STEPS))
+    return chosen.groupBy(F.col(key).alias("_of")).agg(F.min("quality").alias("_quality"))
+
+
 def find_cut(docs: DataFrame, marks: DataFrame, weights: np.ndarray, key: str, text: str) -> float | None:
-    """The score that best separates labelled documents, from a histogram over all of them.
+    """The score that best separates the marked documents, from a histogram of their scores.
 
-    All documents are scored where they lie, so that only scores move to the labels, not texts.
+    It is the middle of the scores between which the share of good documents kept plus the
+    share of bad ones rejected is highest; documents that the base rules reject have no say.
     """
-    scores = measure(docs, weights, key, text).filter("not base_failed").join(marks, F.col(key) == marks["_of"])
+    labelled = docs.select(key, text).join(F.broadcast(marks), docs[key] == marks["_of"]).select("_quality", F.col(text).alias("text"))
     step = F.round(F.col("score") * SCORE_STEPS).cast("int")
-    rows = sorted(scores.groupBy(step.alias("step")).agg(F.sum((F.col("_quality") == 1).cast("long")), F.sum((F.col("_quality") == 0).cast("long"))).collect())
+    scores = _measured(labelled, weights).filter("not base_failed").groupBy(step.alias("step"))
+    rows = sorted(scores.agg(F.sum((F.col("_quality") == 1).cast("long")), F.sum((F.col("_quality") == 0).cast("long"))).collect())
     table = np.array(rows, float).reshape(-1, 3)
     good, bad = table[:, 1], table[:, 2]
     if not good.sum() or not bad.sum():
