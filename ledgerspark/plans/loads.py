@@ -10,7 +10,7 @@ executor only recomputes its own part of the batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import merge
@@ -20,41 +20,39 @@ from ledgerspark.plans.warehouse import LoadResult, Warehouse
 from ledgerspark.plans.workspace import stored
 from ledgerspark.schemas import TABLES
 
+ROW_NUMBER = "_row_number"  # tells equal lines of a batch apart
+
 
 def classify(wh: Warehouse, table: str, records: DataFrame, arrival: list, fixed: list,
              reason_col: str = "reject_reason") -> DataFrame:
-    """Add ``load_status`` (rejected / inserted / skipped) and ``collision`` to validated records.
+    """Add ``load_status`` (rejected / inserted / skipped) and ``collision`` to validated, numbered records.
 
     ``collision`` marks a skipped record whose fixed columns differ from the row
     its key stored in this batch (a payment merged by a lossy id).
     """
     _, keys = TABLES[table]
     kept = records.where(F.col(reason_col).isNull())
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in arrival])
-    ranked = kept.select(
-        "*",
-        F.row_number().over(w).alias("_rank"),
-        F.first(F.struct(*fixed)).over(w).alias("_winner"),
-    )
+    # The first record of each key is found by aggregation, so repeats of a common key are merged before they move.
+    order = F.struct(*[x for c in arrival for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))], ROW_NUMBER)
+    winners = kept.groupBy(*keys).agg(F.min_by(F.struct(ROW_NUMBER, F.struct(*fixed).alias("row")), order).alias("_winner"))
     known = wh.stored_keys_for(table, kept).withColumn("_stored", F.lit(True))
-    joined = ranked.join(known, keys, "left")
-    status = F.when(F.col("_stored").isNotNull(), "skipped").when(F.col("_rank") == 1, "inserted").otherwise("skipped")
-    collision = (F.col("_rank") > 1) & ~F.col("_winner").eqNullSafe(F.struct(*fixed))
-    kept_out = joined.select("*", status.alias("load_status"), F.coalesce(collision, F.lit(False)).alias("collision")).drop(
-        "_rank", "_winner", "_stored"
-    )
+    joined = kept.join(winners.join(known, keys, "left"), keys)
+    first = F.col(ROW_NUMBER) == F.col("_winner")[ROW_NUMBER]
+    status = F.when(first & F.col("_stored").isNull(), "inserted").otherwise("skipped")
+    collision = ~first & ~F.col("_winner")["row"].eqNullSafe(F.struct(*fixed))
+    kept_out = joined.select("*", status.alias("load_status"), collision.alias("collision")).drop("_winner", "_stored")
     rejected = records.where(F.col(reason_col).isNotNull()).select(
         "*", F.lit("rejected").alias("load_status"), F.lit(False).alias("collision")
     )
-    return kept_out.unionByName(rejected)
+    return kept_out.unionByName(rejected).drop(ROW_NUMBER)
 
 
 def keyed_load(wh: Warehouse, table: str, records: DataFrame, arrival: list, columns: list, synced_at: str | None,
                quarantine_cols: list, name: str) -> tuple:
     """Classify, append the inserted rows, quarantine the rejected ones; return counts and the classification."""
     fixed = [c for c in columns if c not in TABLES[table][1]]
-    # Materialise the validated batch first, so later filters read computed columns.
-    records = stored(records, "batch")
+    # Materialise the validated batch first, so later filters read computed columns and row numbers stay as they are.
+    records = stored(records.withColumn(ROW_NUMBER, F.monotonically_increasing_id()), "batch")
     classified = stored(classify(wh, table, records, arrival, fixed), "classified")
     counts = classified.agg(
         F.count(F.lit(1)).alias("read"),
