@@ -10,6 +10,7 @@ from functools import lru_cache
 import numpy as np
 
 CACHE_ENTRIES = 600_000
+SPACE_BYTE = "\u0120"  # how a byte-level vocabulary writes the space
 
 # White space before a space that white space or the end follows: there a byte-level
 # tokenizer's own split does not fall before the space.
@@ -47,6 +48,8 @@ class Encoder:
             and not parts.get("normalizer")
             and not any(" " in x["content"] or x["content"][0].isalpha() or x["lstrip"] or x["rstrip"] for x in added)
         )
+        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith(SPACE_BYTE) for i in range(size)])
         self.recent: dict[str, bytes] = {}  # ids of a piece with a space before it
         self.older: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}  # ids of what follows a word's letters
@@ -55,6 +58,18 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
+    def _spelled(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters only, each with a space before it.
+
+        They are encoded as one text; a word's ids begin where a token begins with the space.
+        """
+        if not words:
+            return []
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, self.dtype)
+        cuts = [*(np.flatnonzero(self.opens[ids]) * self.width).tolist(), len(ids) * self.width]
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+
     def _learn(self, pieces: set[str]) -> dict[str, bytes]:
         """Ids of pieces that the recent ones lack; all are remembered."""
         out, split, words, tails = {}, [], set(), set()
@@ -62,6 +77,9 @@ class Encoder:
             if (ids := self.older.get(x)) is not None:
                 out[x] = ids
                 continue
+            if x.isalpha():
+                words.add(x)
+                continue
             found = _LETTERS.match(x)
             end = found.end() if found else 0
             if 0 < end < len(x) and x[end] != "'" and x[:end].isalpha():
@@ -75,7 +93,10 @@ class Encoder:
                 words.add(x)
         out |= {x: self.older[x] for x in words if x in self.older}
         new = [x for x in words if x not in out]
-        ids = self._whole([*(f" {x}" for x in new), *tails])
+        plain = [x for x in new if x.isalpha()]
+        out |= zip(plain, self._spelled(plain), strict=True)
+        new = [x for x in new if x not in out]
+        ids = self._whole([*(f" {x}" for x in new), *tails]) if new or tails else []
         out |= zip(new, ids, strict=False)
         if len(self.tails) > CACHE_ENTRIES:
             self.tails.clear()
