@@ -42,6 +42,14 @@ def test_first_line_of_an_id_wins_and_counts_reconcile(spark):
     assert classified.where("collision").count() == 1
 
 
+def test_equal_lines_of_one_batch_are_stored_once(spark):
+    wh = _wh(spark, "t-copies")
+    lines = L.bank_lines_from_rows(bank_rows(spark, BANK_SAMPLE), registry(spark))
+    result, classified = loads.load_bank_lines(wh, lines.union(lines).union(lines), "2024-02-01 00:00:00")
+    assert (result.read, result.inserted, result.skipped) == (15, 5, 10)
+    assert wh.read("bank_transactions").count() == 5 and classified.where("collision").count() == 0
+
+
 def test_open_order_stays_open(spark):
     opened = {"name": "A", "isin": "X", "quantity": "1", "direction": "Kauf", "created_date": "01.01.2024",
               "status": "Offen"}
