@@ -2,10 +2,13 @@
 
 A line's place in the tree has a fixed depth: its number of words, then its leading words;
 words with digits count as variable fields. Lines in one leaf may differ in other fields
-too. A word is fixed at its position if lines of enough documents in the leaf have it
-there; if most of a line's words are fixed, the line belongs to the template that these
-form, else to the template of its own words. A template that occurs in enough documents is
-boilerplate: it stays in the document with the smallest id and goes from all others.
+too. A line's words are ranked by how many documents of the leaf have them at their
+position; the first of them, a set share of the line, form its template, and the others
+are variable fields. Ranks do not depend on the size of the corpus: the value of a field
+comes after the words around it, however often it occurs. A line with too few words that
+enough documents have belongs to the template of its own words. A template that occurs in
+enough documents is boilerplate: it stays in the document with the smallest id and goes
+from all others.
 
 All counts are sums over keys, and a document has each template at most once in them, so
 a line that a third of all documents share burdens no task.
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.words import Words, chunks, mix
@@ -105,11 +108,12 @@ def recurring_templates(lines: DataFrame, least_documents: int, least_fixed: flo
     varied = lines.join(leaves.filter(F.col("varied") & (F.col("n") >= least_documents)), "leaf", "left_semi")
     distinct = varied.groupBy("leaf", "template").agg(F.count("*").alias("documents"), F.first("words").alias("words"), F.first("fields").alias("fields"))
     fields = distinct.select("leaf", "template", "documents", "words", F.posexplode("fields").alias("at", "field"))
-    common = fields.groupBy("leaf", "at", "field").agg(F.sum("documents").alias("n")).filter(F.col("n") >= least_documents).drop("n")
-    fixed = fields.join(common, ["leaf", "at", "field"]).groupBy("leaf", "template").agg(
-        F.count("*").alias("fixed"), F.first("words").alias("words"), F.expr("bit_xor(xxhash64(at, field))").alias("shape")
-    )
-    general = fixed.filter(F.col("fixed") >= least_fixed * F.col("words")).select("template", F.xxhash64("leaf", "shape", "fixed").alias("general"))
+    common = fields.groupBy("leaf", "at", "field").agg(F.sum("documents").alias("n")).filter(F.col("n") >= least_documents)
+    rank = F.row_number().over(Window.partitionBy("leaf", "template").orderBy(F.desc("n"), "at"))
+    needed = F.ceil(least_fixed * F.col("words") - 1e-9)
+    fixed = fields.join(common, ["leaf", "at", "field"]).withColumn("rank", rank).filter(F.col("rank") <= needed)
+    fixed = fixed.groupBy("leaf", "template").agg(F.count("*").alias("fixed"), F.first("words").alias("words"), F.expr("bit_xor(xxhash64(at, field))").alias("shape"))
+    general = fixed.filter(F.col("fixed") == needed).select("template", F.xxhash64("leaf", "shape", "fixed").alias("general"))
     named = stored(lines.select("id", "template").join(general, "template", "left").withColumn("general", F.coalesce("general", "template")), "templates")
     often = named.distinct().groupBy("general", "id").agg(F.lit(1).alias("one")).groupBy("general").agg(F.count("*").alias("n"), F.min("id").alias("keeper"))
     often = often.filter(F.col("n") >= least_documents).drop("n")
