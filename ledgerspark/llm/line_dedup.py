@@ -10,12 +10,14 @@ enough documents have belongs to the template of its own words. A template that
 enough documents is boilerplate: it stays in the document with the smallest id and goes
 from all others.
 
+A line with fewer words than the tree is deep has only leading words. It has no variable
+fields, digits included, so short numbers are not taken for one another.
+
 All counts are sums over keys, and a document has each template at most once in them, so
 a line that a third of all documents share burdens no task.
 
-Defined cases: a null text has no lines and stays null; lines without a word or with fewer
-words than the tree is deep stay; rows that share an id are treated as one document; an
-empty table gives no rows.
+Defined cases: a null text has no lines and stays null; lines without a word stay; rows
+that share an id are treated as one document; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -55,10 +57,12 @@ class Lines:
         self.text = text[self.begin]
         self.number = line[self.begin] - breaks[words.bounds[self.text]]
         digits = np.concatenate([[0], np.cumsum(_DIGIT[words.data])])
-        self.fields = np.where(digits[words.end] > digits[words.start], _VARIABLE, words.hash)
+        size = self.end - self.begin
+        variable = (digits[words.end] > digits[words.start]) & np.repeat(size >= DEPTH, size)
+        self.fields = np.where(variable, _VARIABLE, words.hash)
         self.template = words.spans(self.begin, self.end, self.fields)
         lead = words.spans(self.begin, np.minimum(self.begin + DEPTH, self.end), self.fields)
-        self.leaf = mix(lead + (self.end - self.begin).astype(np.uint64))
+        self.leaf = mix(lead + size.astype(np.uint64))
 
 
 def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,8 +70,7 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch):
             lines = Lines(part.column("text"))
-            _, first = np.unique(mix(lines.template + lines.text.astype(np.uint64) * _VARIABLE), return_index=True)
-            rows = first[(lines.end - lines.begin)[first] >= DEPTH]
+            _, rows = np.unique(mix(lines.template + lines.text.astype(np.uint64) * _VARIABLE), return_index=True)
             fields = pa.ListArray.from_arrays(pa.array(np.append(lines.begin, len(lines.fields)).astype(np.int32)), pa.array(lines.fields.astype(np.uint16).view(np.int16)))
             yield pa.RecordBatch.from_arrays(
                 [part.column("id").take(pa.array(lines.text[rows])), pa.array(lines.leaf[rows].view(np.int64)), pa.array(lines.template[rows].view(np.int64)),
