@@ -9,8 +9,8 @@ compares its homes with its visitors; a task joins what is close into groups and
 one link for each member, never all pairs.
 
 Defined cases: a null or empty text has fingerprint zero and is linked like any other;
-equal fingerprints are one node, whatever their number; rows without an id keep their
-fingerprint and take the component of their fingerprint; an empty table gives no rows.
+equal fingerprints are one node, whatever their number; rows without an id link others like
+any row, and a group of only such rows has a null component; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -90,8 +90,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Re
                     homes.append(np.tile(near == home, len(own)))
             row = np.concatenate(rows)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(anchors).view(np.int64)), pa.array(prints[row].view(np.int64)), part.column(1).take(pa.array(row)), pa.array(np.concatenate(homes))],
-                names=["anchor", "print", "node", "home"],
+                [pa.array(np.concatenate(anchors).view(np.int64)), pa.array(prints[row].view(np.int64)), pa.array(np.concatenate(homes))],
+                names=["anchor", "print", "home"],
             )
 
 
@@ -112,15 +112,16 @@ class Groups:
 
 
 def _compare(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare homes with visitors at each anchor of a partition; give a link for each node that has a smaller partner."""
+    """Compare homes with visitors at each anchor of a partition; give a link for each fingerprint that has a smaller partner."""
     filled = [x for x in batches if x.num_rows]
     if not filled:
         return
     table = pa.Table.from_batches(filled)
-    anchor, seen, node, home = (table.column(i).to_numpy() for i in range(4))
+    anchor, seen, home = (table.column(i).to_numpy() for i in range(3))
     order = np.argsort(anchor, kind="stable")
-    anchor, seen, home = anchor[order], seen[order].view(np.uint64), home[order]
-    nodes, number = np.unique(node[order], return_inverse=True)
+    anchor, seen, home = anchor[order], seen[order], home[order]
+    nodes, number = np.unique(seen, return_inverse=True)
+    seen = seen.view(np.uint64)
     at = np.flatnonzero(home)
     low, high = np.searchsorted(anchor, anchor[at]), np.searchsorted(anchor, anchor[at], side="right")
     pairs = np.cumsum(high - low)
@@ -160,19 +161,25 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(smaller.filter("a > b").distinct(), "links")
 
 
+def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
+    """The table of distinct fingerprints (column print) with the smallest one that each is linked to, as component."""
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = prints.select("print").mapInArrow(lambda x: _anchors(x, distance), "anchor long, print long, home boolean")
+    reached = components(placed.repartition(parts, "anchor").mapInArrow(lambda x: _compare(x, distance), "a long, b long"))
+    linked = prints.join(reached, prints["print"] == reached["node"], "left")
+    return linked.withColumn("component", F.coalesce("component", "print")).drop("node")
+
+
 def group_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint of every document and the smallest id in its group: (key, fingerprint, component_id).
 
     shingle: words in a shingle; distance: most differing bits of two linked fingerprints.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     prints = stored(rows.mapInArrow(lambda x: _fingerprints(x, shingle), "id long, print long"), "fingerprints")
-    nodes = prints.groupBy("print").agg(F.min("id").alias("node"))
-    placed = nodes.filter("node is not null").mapInArrow(lambda x: _anchors(x, distance), "anchor long, print long, node long, home boolean")
-    dealt = placed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "anchor")
-    reached = components(dealt.mapInArrow(lambda x: _compare(x, distance), "a long, b long"))
-    group = nodes.join(reached, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
+    linked = link_fingerprints(prints.groupBy("print").agg(F.min("id").alias("least")), distance)
+    least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
+    group = linked.join(least, "component").select("print", "component_id")
     return prints.join(group, "print").select(F.col("id").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
