@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerspark.plans.workspace import stored
 
@@ -51,9 +52,10 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """The first column as it is, with the fingerprint of the text in the second."""
     for batch in batches:
         prints = np.array([fingerprint(x.as_py() or b"", shingle) for x in batch.column(1).cast(pa.binary())], np.uint64)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=["id", "print"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=[batch.schema.names[0], "print"])
 
 
 def _syndromes(values: np.ndarray) -> np.ndarray:
@@ -184,7 +186,15 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4,
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, distance: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents whose id is the smallest of their group, with all their columns; of rows that share such an id, one."""
-    groups = group_near_duplicates(docs, shingle, distance, key, text)
-    first = groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).select(key).distinct()
-    return docs.join(first, docs[key].eqNullSafe(first[key]), "left_semi").dropDuplicates([key])
+    """One row of each group with all its columns: the one with the smallest id, or any if no row of the group has one.
+
+    Rows are told apart by a number of their own, so a missing or shared id costs none of them.
+    """
+    rows = docs.select(F.struct("*").alias("document"), F.col(text).alias("text"))
+    schema = StructType([rows.schema["document"], StructField("print", LongType())])
+    printed = rows.mapInArrow(lambda x: _fingerprints(x, shingle), schema)
+    numbered = stored(printed.withColumns({"id": F.col("document")[key], "row": F.monotonically_increasing_id()}), "fingerprints")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))
+    linked = link_fingerprints(numbered.groupBy("print").agg(first.alias("first")), distance)
+    stays = linked.groupBy("component").agg(F.min("first")["row"].alias("row"))
+    return numbered.join(stays, "row", "left_semi").select("document.*")
