@@ -166,23 +166,28 @@ class QualityRules:
 def fit_quality_rules(docs: DataFrame, labels: DataFrame, most_labels: int = MOST_LABELS, key: str = "doc_id", text: str = "text") -> QualityRules:
     """Learn the wording of documents labelled 1 against the whole corpus, then the cut.
 
-    labels: the key and quality (1: trusted, 0: bad), for some documents. About most_labels of
-    them are used, chosen by the hash of their key (all, if there are fewer). The marks are
-    then small enough to go to every task, so no text moves. The corpus side of the
-    ratio counts every document.
+    labels: the key and quality (1: trusted, 0: bad), for some documents. The trusted wording
+    comes from about most_labels of them, chosen by the hash of their key (all, if there are
+    fewer). The marks are then small enough to go to every task, so no text moves. The corpus
+    side of the ratio counts every document, and the cut is found from all labels.
     """
     marks = stored(sample_labels(labels, most_labels, key), "marks")
     marked = docs.select(key, text).join(F.broadcast(marks), docs[key] == marks["_of"], "left")
     weights = fit_wording(marked, F.col("_quality") == 1, text)
-    return QualityRules(weights, find_cut(docs, marks, weights, key, text))
+    return QualityRules(weights, find_cut(docs, label_of_each(labels, key), weights, key, text))
+
+
+def label_of_each(labels: DataFrame, key: str) -> DataFrame:
+    """(_of, _quality) of all labelled keys; a key labelled twice counts as bad if one label says so."""
+    known = labels.filter(F.col("quality").isNotNull() & F.col(key).isNotNull())
+    return known.groupBy(F.col(key).alias("_of")).agg(F.min("quality").alias("_quality"))
 
 
 def sample_labels(labels: DataFrame, most: int, key: str) -> DataFrame:
-    """(_of, _quality) of about so many labelled keys; a key labelled twice counts as bad if one label says so."""
+    """As label_of_each, for about so many keys."""
     known = labels.filter(F.col("quality").isNotNull() & F.col(key).isNotNull())
     share = min(1.0, most / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64(key), F.lit(HASH_STEPS)) < int(share * HASH_STEPS))
-    return chosen.groupBy(F.col(key).alias("_of")).agg(F.min("quality").alias("_quality"))
+    return label_of_each(known.filter(F.pmod(F.xxhash64(key), F.lit(HASH_STEPS)) < int(share * HASH_STEPS)), key)
 
 
 def find_cut(docs: DataFrame, marks: DataFrame, weights: np.ndarray, key: str, text: str) -> float | None:
@@ -190,10 +195,12 @@ def find_cut(docs: DataFrame, marks: DataFrame, weights: np.ndarray, key: str, t
 
     It is the middle of the scores between which the share of good documents kept plus the
     share of bad ones rejected is highest; documents that the base rules reject have no say.
+    Every document is scored where it lies, and only keys and scores meet the marks.
     """
-    labelled = docs.select(key, text).join(F.broadcast(marks), docs[key] == marks["_of"]).select("_quality", F.col(text).alias("text"))
+    rows = docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("text"))
     step = F.round(F.col("score") * SCORE_STEPS).cast("int")
-    scores = _measured(labelled, weights).filter("not base_failed").groupBy(step.alias("step"))
+    scored = _measured(rows, weights).filter("not base_failed").select("_key", step.alias("step"))
+    scores = scored.join(marks, scored["_key"] == marks["_of"]).groupBy("step")
     rows = sorted(scores.agg(F.sum((F.col("_quality") == 1).cast("long")), F.sum((F.col("_quality") == 0).cast("long"))).collect())
     table = np.array(rows, float).reshape(-1, 3)
     good, bad = table[:, 1], table[:, 2]
