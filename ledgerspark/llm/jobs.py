@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import line_dedup, mixing, packing, quality_classifier, quality_rules, simhash, substring_dedup, token_store, url_filters, vector_search
+from ledgerspark.llm import decontamination, line_dedup, mixing, packing, quality_classifier, quality_rules, simhash, substring_dedup, token_store, url_filters, vector_search
 from ledgerspark.llm.encoding import tokenizer_text
 from ledgerspark.plans.workspace import new_folder
 from ledgerspark.sources.tables import read_table
@@ -87,3 +87,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.group_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in benchmark passages, and a digest of the items they come from."""
+    found = decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    n_hit = F.expr("aggregate(spans, 0L, (n, x) -> n + x.length)")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )

@@ -58,13 +58,14 @@ class Words:
     start, end: each word's bytes; first: each text's first word, with the word count last.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, gap: np.ndarray = _SPACE):
+        """gap: for each byte value, whether it separates words."""
         texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         self.bounds = offsets - offsets[0]
         raw = texts.buffers()[2]
         self.data = np.frombuffer(raw, np.uint8)[offsets[0] : offsets[-1]] if raw else np.zeros(0, np.uint8)
-        solid = ~_SPACE[self.data]
+        solid = ~gap[self.data]
         edge = np.zeros(len(solid) + 1, bool)
         edge[self.bounds] = True
         before = np.concatenate([[False], solid[:-1]]) & ~edge[:-1] if len(solid) else solid
