@@ -59,16 +59,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most_repeats: int
 
 
 def sample_to_targets(
-    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: int = 3, seed: int = 7, key: str = "doc_id", text: str = "text", source: str = "source"
+    docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: int = 3, seed: int = 7, key: str = "doc_id", text: str = "text", source: str = "source",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """How often the mix takes each document: (key, source, size, source_size, target, copies).
+    """How often the mix takes each document: (key, source, size, source_size, target, copies) and the carried columns.
 
-    A source's documents are ranked in groups of similar size, each spread over many parts,
+    carried: further columns that tell apart rows with one key. A source's documents are ranked in groups of similar size, each spread over many parts,
     so no source is ranked by one task. seed sets each source's offset; equal input gives equal output.
     """
-    rows = docs.select(F.col(key).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
+    rows = docs.select(F.col(key).alias("id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), *carried)
     step = F.when(F.col("size") > 0, 1 + F.floor(F.log2("size") * STEPS_PER_DOUBLING)).otherwise(0).cast("int")
-    part = F.pmod(F.xxhash64("id", "size"), F.lit(SPREAD)).cast("int")
+    part = F.pmod(F.xxhash64("id", "size", *carried), F.lit(SPREAD)).cast("int")
     sized = stored(rows.withColumn("step", step).withColumn("part", part), "sizes")
 
     parts = sized.groupBy("source", "step", "part").agg(F.count("*").alias("documents"), F.sum("size").alias("words"))
@@ -79,7 +80,7 @@ def sample_to_targets(
     same_source = ranked["source"].eqNullSafe(targets["source"])
     plan = ranked.join(targets, same_source).drop(targets["source"])
 
-    rank = F.row_number().over(Window.partitionBy("source", "step", "part").orderBy("size", "id")) - 1
+    rank = F.row_number().over(Window.partitionBy("source", "step", "part").orderBy("size", "id", *carried)) - 1
     numbered = sized.withColumn("rank", rank)
     here = numbered["source"].eqNullSafe(plan["source"]) & (numbered["step"] == plan["step"]) & (numbered["part"] == plan["part"])
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -87,7 +88,7 @@ def sample_to_targets(
     place = F.col("before") + F.col("rank")
     crossed = F.floor((place + 1) * rate + offset) - F.floor(place * rate + offset)
     placed = stored(
-        numbered.join(plan, here).select("id", numbered["source"], "size", "source_size", "target", place.alias("place"), crossed.cast("long").alias("copies")),
+        numbered.join(plan, here).select("id", numbered["source"], "size", "source_size", "target", place.alias("place"), crossed.cast("long").alias("copies"), *carried),
         "places",
     )
 
@@ -99,15 +100,17 @@ def sample_to_targets(
     change = mended.groupBy("of").agg(F.min(F.struct(left.alias("left"), "place", F.signum("miss").cast("long").alias("more"))).alias("change"))
     more = F.when(F.col("place") == F.col("change.place"), F.col("change.more")).otherwise(0)
     return placed.join(change, placed["source"].eqNullSafe(change["of"]), "left").select(
-        F.col("id").alias(key), "source", "size", "source_size", "target", (F.col("copies") + more).alias("copies")
+        F.col("id").alias(key), "source", "size", "source_size", "target", (F.col("copies") + more).alias("copies"), *carried
     )
 
 
 def mix(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The mixed documents with all their columns, each repeated as often as it is taken.
 
-    Rows that share an id are all taken as often as the one of them taken most.
+    Rows have a number of their own, so those that share an id or have none are taken one by one.
     """
-    copies = sample_to_targets(docs, key=key, **options).groupBy(F.col(key).alias("_taken_key")).agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies.filter("_copies > 0"), docs[key].eqNullSafe(copies["_taken_key"]))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(docs[x] for x in docs.columns))
+    numbered = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("_row")), "numbered")
+    named = numbered.select("document.*", "_row")
+    copies = sample_to_targets(named, key=key, carried=["_row"], **options).filter("copies > 0").select("_row", "copies")
+    taken = numbered.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return taken.select("document.*")
