@@ -3,8 +3,8 @@
 A line's place in the tree has a fixed depth: its number of words, then its leading words;
 words with digits count as variable fields. Lines in one leaf may differ in other fields
 too. A line's words are ranked by how many documents of the leaf have them at their
-position; the first of them, a set share of the line, form its template, and the others
-are variable fields. Ranks do not depend on the size of the corpus: the value of a field
+position; the first of them, a set share of the line and one more than the leading words
+at least, form its template, and the others are variable fields. Ranks do not depend on the size of the corpus: the value of a field
 comes after the words around it, however often it occurs. A line with too few words that
 enough documents have belongs to the template of its own words. A template that occurs in
 enough documents is boilerplate: it stays in the document with the smallest id and goes
@@ -113,7 +113,7 @@ def recurring_templates(lines: DataFrame, least_documents: int, least_fixed: flo
     fields = distinct.select("leaf", "template", "documents", "words", F.posexplode("fields").alias("at", "field"))
     common = fields.groupBy("leaf", "at", "field").agg(F.sum("documents").alias("n")).filter(F.col("n") >= least_documents)
     rank = F.row_number().over(Window.partitionBy("leaf", "template").orderBy(F.desc("n"), "at"))
-    needed = F.ceil(least_fixed * F.col("words") - 1e-9)
+    needed = F.greatest(F.ceil(least_fixed * F.col("words") - 1e-9), F.least("words", F.lit(DEPTH + 1)))
     fixed = fields.join(common, ["leaf", "at", "field"]).withColumn("rank", rank).filter(F.col("rank") <= needed)
     fixed = fixed.groupBy("leaf", "template").agg(F.count("*").alias("fixed"), F.first("words").alias("words"), F.expr("bit_xor(xxhash64(at, field))").alias("shape"))
     general = fixed.filter(F.col("fixed") == needed).select("template", F.xxhash64("leaf", "shape", "fixed").alias("general"))
