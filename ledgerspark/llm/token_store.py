@@ -16,6 +16,7 @@ from __future__ import annotations
 import io
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -214,12 +215,15 @@ class TokenStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store, self.path = arrow_fs.FileSystem.from_uri(folder)
-        self.shards = manifest(spark, folder)
+        self.shards = manifest(spark, folder).orderBy("first_key").collect()  # a row for each shard file
+        self.first_keys = [shard.first_key for shard in self.shards]
         self.indexes: dict[str, ShardIndex] = {}
 
     def __getitem__(self, key: int) -> list[np.ndarray]:
         """The ids of each document with this key; KeyError if there is none."""
-        for shard in self.shards.filter((F.col("first_key") <= key) & (F.col("last_key") >= key)).collect():
+        at = bisect_right(self.first_keys, key) - 1
+        if at >= 0:
+            shard = self.shards[at]
             if shard.shard not in self.indexes:
                 with self.store.open_input_file(f"{self.path}/{shard.shard}.index") as file:
                     self.indexes[shard.shard] = ShardIndex.load(file.read())
