@@ -11,7 +11,8 @@ candidates once, and only each block's best go on.
 
 Defined cases: vectors that are null or hold null or non-finite components take no part,
 nor do rows without an id; of rows that repeat an id, the one with the smallest vector
-counts; vectors of different length are not compared; ties go to the smaller id.
+counts; vectors of different length are not compared; ties go to the smaller id; components and
+scores beyond 64 bits count as the largest or smallest 64-bit integer.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from ledgerspark.plans.workspace import stored
 QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 4096
 SEGMENTS = (1, 4, 16)
+WIDEST = (1 << 63) - 1
+EXACT_DOUBLE = 1 << 53  # doubles hold all integers up to here
 
 
 def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -37,26 +40,36 @@ def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(columns, axis=1) if columns else np.zeros((len(vectors), 1))
 
 
+def exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of integer vectors with one, held within 64 bits."""
+    most = float(np.abs(vectors.astype(float)).max(initial=0)) * float(np.abs(query.astype(float)).sum())
+    if most < EXACT_DOUBLE:
+        return (vectors.astype(float) @ query.astype(float)).astype(np.int64)
+    if most < WIDEST / 2:
+        return vectors @ query
+    return np.clip(vectors.astype(object) @ query.astype(object), -WIDEST - 1, WIDEST).astype(np.int64)
+
+
 def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, int]]:
     """(query id, id, score) of each query's k best in one block; integer vectors of equal length."""
-    q, v = queries.astype(float), vectors.astype(float)
     order = np.argsort(ids, kind="stable")
-    v, ids = v[order], ids[order]
-    bounds = [_statistics(q, n) @ _statistics(v, n).T for n in SEGMENTS]
-    slack = 1e-6 * (1 + np.abs(bounds[0]).max(initial=0))
+    vectors, ids = vectors[order], ids[order]
+    q, v = ([_statistics(x.astype(float), n) for n in SEGMENTS] for x in (queries, vectors))
+    coarse = q[0] @ v[0].T
+    slack = 1e-6 * (1 + np.abs(coarse).max(initial=0))
     out = []
     for i, own in enumerate(query_ids):
         mine = ids != own
-        seed = np.argpartition(-bounds[-1][i], min(2 * k, len(ids) - 1))[: 2 * k + 1]
+        seed = np.argpartition(-coarse[i], min(2 * k, len(ids) - 1))[: 2 * k + 1]
         seed = seed[mine[seed]]
-        scores = np.sort(v[seed] @ q[i])
-        least = scores[-k] if len(scores) >= k else -np.inf
-        left = np.flatnonzero(mine)
-        for bound in bounds:
-            left = left[bound[i, left] + slack >= least]
-        exact = v[left] @ q[i]
-        for j in np.argsort(-exact, kind="stable")[:k]:
-            out.append((int(own), int(ids[left[j]]), int(round(exact[j]))))
+        scores = np.sort(exact_scores(vectors[seed], queries[i]))
+        least = float(scores[-k]) - slack if len(scores) >= k else -np.inf
+        left = np.flatnonzero(mine & (coarse[i] >= least))
+        for finer_q, finer_v in zip(q[1:], v[1:], strict=True):
+            left = left[finer_v[left] @ finer_q[i] >= least]
+        exact = exact_scores(vectors[left], queries[i])
+        for j in np.lexsort((ids[left], ~exact))[:k]:
+            out.append((int(own), int(ids[left[j]]), int(exact[j])))
     return out
 
 
