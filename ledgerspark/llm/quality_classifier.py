@@ -22,18 +22,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_SAMPLES = 1500
-SAMPLE_BYTES = 20_000
+SAMPLE_BLOCKS = 10
 DICTIONARY_BYTES = 112_640
 BLOCK_BYTES = 2048
 LEVEL = 3
 
 
 def _dictionary(samples: list[bytes]) -> bytes:
-    """A trained dictionary; samples too few to train on serve as they are."""
+    """A trained dictionary; samples too few to train on serve whole, as they are."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
-        return b"\n".join(samples)[-DICTIONARY_BYTES:]
+        return b"\n".join(samples)
+
+
+def spread_blocks(text: bytes) -> bytes:
+    """A text of up to SAMPLE_BLOCKS blocks as it is; of a longer one, as many blocks from all over it."""
+    blocks = -(-len(text) // BLOCK_BYTES)
+    if blocks <= SAMPLE_BLOCKS:
+        return text
+    chosen = np.linspace(0, blocks - 1, SAMPLE_BLOCKS).astype(int).tolist()
+    return b"".join(text[i * BLOCK_BYTES : (i + 1) * BLOCK_BYTES] for i in chosen)
+
+
+def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [spread_blocks(x.as_py() or b"") for x in batch.column(1).cast(pa.binary())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=["key", "sample"])
 
 
 @dataclass
@@ -62,6 +77,11 @@ class CompressionClassifier:
     def probability(self, differences: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * differences + self.level, -30, 30)))
 
+    def _differences(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = self.differences(x.as_py() or b"" for x in batch.column(1).cast(pa.binary()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], names=["key", "difference"])
+
     def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (x.as_py() or b"" for x in batch.column(1).cast(pa.binary()))
@@ -92,27 +112,30 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, learn_from: Column, most_
     """Fit on a sample of labelled documents.
 
     labels: the key and quality (1: good, 0: bad); learn_from: which of their rows may be
-    used. At most most_samples texts of each kind are fetched, chosen by the hash of their
-    key, and the first SAMPLE_BYTES characters of each; every second one fits the curve.
+    used. At most most_samples documents of each kind are used, chosen by the hash of their
+    key. Every second one builds the dictionaries, from blocks spread over its whole text, of
+    which SAMPLE_BLOCKS at most are fetched. The others fit the curve; tasks compare their
+    whole texts and return one number each. Of rows that share a key, one counts.
     """
     usable = labels.filter(learn_from & F.col("quality").isin(0, 1)).select(key, "quality").distinct()
     chosen: dict[int, int] = {}
     for kind in (0, 1):
         rows = usable.filter(F.col("quality") == kind).orderBy(F.xxhash64(key), key).limit(most_samples).collect()
         chosen |= {row[0]: kind for row in rows}
-    if not chosen:
+    present = {row[0] for row in docs.filter(F.col(key).isin([*chosen])).select(key).distinct().collect()} if chosen else set()
+    if not present:
         return CompressionClassifier(b"", b"")
-    sample = docs.filter(F.col(key).isin([*chosen])).select(key, F.substring(text, 1, SAMPLE_BYTES)).dropDuplicates([key])
-    texts = sorted((k, (x or "").encode()) for k, x in sample.collect())
-    good = np.array([chosen[k] for k, _ in texts])
-    half = np.zeros(len(texts), bool)
-    for kind in (0, 1):
-        half[np.flatnonzero(good == kind)[::2]] = True
-    kinds = [[x for (_, x), own, use in zip(texts, good, half, strict=True) if use and own == kind and x] for kind in (0, 1)]
+
+    def texts_of(keys: list[int]) -> DataFrame:
+        return docs.filter(F.col(key).isin(keys)).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+
+    halves = [[x for kind in (0, 1) for x in sorted(k for k in present if chosen[k] == kind)[start::2]] for start in (0, 1)]
+    samples = texts_of(halves[0]).mapInArrow(_samples, "key long, sample binary").groupBy("key").agg(F.min("sample")).collect()
+    kinds = [[bytes(x) for k, x in sorted(samples) if x and chosen[k] == kind] for kind in (0, 1)]
     if not all(kinds):
-        share = (good.sum() + 1) / (len(good) + 2)
+        share = (sum(chosen[k] for k in present) + 1) / (len(present) + 2)
         return CompressionClassifier(b"", b"", 0.0, float(np.log(share / (1 - share))))
     model = CompressionClassifier(_dictionary(kinds[1]), _dictionary(kinds[0]))
-    rest = ~half if (~half).any() else half
-    model.slope, model.level = fit_curve(model.differences(x for (_, x), use in zip(texts, rest, strict=True) if use), good[rest])
+    measured = texts_of(halves[1] or halves[0]).mapInArrow(model._differences, "key long, difference double").groupBy("key").agg(F.min("difference")).collect()
+    model.slope, model.level = fit_curve(np.array([x for _, x in sorted(measured)]), np.array([chosen[k] for k, _ in sorted(measured)]))
     return model
