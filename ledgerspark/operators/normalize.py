@@ -15,9 +15,11 @@ from ledgerspark.profiles import BANK_FIELDS, BANK_PROFILES, BROKER_FIELDS, BROK
 from ledgerspark.schemas import MONEY, QUANTITY
 
 # Bank reject reasons, in the order they are tested.
-BANK_REJECT_REASONS = ["missing_field", "bad_date", "bad_amount", "short_row"]
+BANK_REJECT_REASONS = ["unreadable_file", "missing_field", "bad_date", "bad_amount", "short_row", "damaged_text"]
 # Broker reject reasons, in the order they are tested.
-BROKER_REJECT_REASONS = ["missing_name", "missing_isin", "short_row"]
+BROKER_REJECT_REASONS = ["missing_name", "missing_isin", "short_row", "damaged_text"]
+# What a scan puts in place of bytes that are not valid UTF-8.
+DAMAGED = "\ufffd"
 
 # Statuses under which an order counts as executed in the portfolio.
 EXECUTED_STATUSES = ["Ausgeführt", "ausgeführt"]
@@ -68,9 +70,13 @@ def bank_lines(profiled: DataFrame) -> DataFrame:
 
     Input: landed bank lines joined to their sources (``source_id``,
     ``source_name``, ``config_rank``, ``profile``) with the raw cells. Parsing is
-    staged (clean, then parse, then derive) so every cell is parsed once.
+    staged (clean, then parse, then derive) so every cell is parsed once. Lines of
+    received files also have a ``file_id``, and in ``needed_cells`` the least number
+    of cells; a file that could not be read is one line without a cell count.
     """
     df = apply_bank_profile(profiled)
+    received = "needed_cells" in df.columns
+    file_id = ["file_id"] if received else []
     staged = df.select(
         "source_id", "source_file", "landed_at", "line_no", "config_rank", "profile", "cell_count", "source_name",
         "f_counterpart", "f_category", "f_transaction_type", "f_card_usage",
@@ -79,18 +85,20 @@ def bank_lines(profiled: DataFrame) -> DataFrame:
         LF.clean_number_text(F.col("f_amount")).alias("_amount_text"),
         LF.with_card_note(F.col("f_description"), F.col("f_card_usage")).alias("description"),
         LF.utrim(F.col("f_counterpart")).alias("_counterpart"),
-        _min_cells(BANK_PROFILES).alias("_min_cells"),
+        (F.col("needed_cells") if received else _min_cells(BANK_PROFILES)).alias("_min_cells"), *file_id,
     ).select(
         "*",
         LF.trimmed_bank_date(F.col("_date")).alias("booking_date"),
         LF.value_of_clean(F.col("_amount_text")).alias("_value"),
     )
     reason = (
-        F.when(F.col("_date").isNull() | (F.col("_date") == "") | F.col("_amount_text").isNull()
+        F.when(F.col("cell_count").isNull(), F.lit("unreadable_file"))
+        .when(F.col("_date").isNull() | (F.col("_date") == "") | F.col("_amount_text").isNull()
                | (F.col("_amount_cell") == ""), F.lit("missing_field"))
         .when(F.col("booking_date").isNull(), F.lit("bad_date"))
         .when(LF.rounded(F.col("_value"), 12, 2).isNull(), F.lit("bad_amount"))
         .when(F.col("cell_count") < F.col("_min_cells"), F.lit("short_row"))
+        .when(F.contains("_counterpart", F.lit(DAMAGED)) | F.contains("description", F.lit(DAMAGED)), F.lit("damaged_text"))
     )
     hash_cp = F.coalesce(F.col("_counterpart"), F.lit(""))
     return staged.select(
@@ -117,6 +125,7 @@ def bank_lines(profiled: DataFrame) -> DataFrame:
         F.col("f_category").alias("category"),
         F.col("f_transaction_type").alias("transaction_type"),
         F.col("f_card_usage").alias("card_usage"),
+        *file_id,
     )
 
 
@@ -150,6 +159,7 @@ def broker_lines(profiled: DataFrame) -> DataFrame:
         F.when(F.col("_name") == "", F.lit("missing_name"))
         .when(F.col("_isin") == "", F.lit("missing_isin"))
         .when(F.col("cell_count") < F.col("_min_cells"), F.lit("short_row"))
+        .when(F.contains(F.concat_ws("", *(f"_{f}" for f in texts)), F.lit(DAMAGED)), F.lit("damaged_text"))
     )
 
     def lenient(f, p, sc):

@@ -435,6 +435,34 @@ def lookback_sync(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
     return bank.unionByName(orders)
 
 
+def bank_file_import(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger after loading bank files as received, whatever their column order; unreadable ones are reported and skipped."""
+    from ledgerspark.plans.sync import import_received_files
+    from ledgerspark.plans.warehouse import Warehouse, scratch_root
+
+    wh = Warehouse(spark, scratch_root(spark, "received"))
+    import_received_files(wh, _t(spark, folder, "landed_bank_files"), _t(spark, folder, "source_registry"))
+    return wh.read("bank_transactions")
+
+
+def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up a warehouse with tables and views, fill it from all sources, and count the rows of every object."""
+    import uuid
+
+    from ledgerspark.plans import catalog, loads
+    from ledgerspark.plans.warehouse import Warehouse, scratch_root
+
+    wh = Warehouse(spark, scratch_root(spark, "warehouse"), database=f"ledger_{uuid.uuid4().hex}")
+    catalog.set_up(wh)
+    loads.load_trade_rows(wh, N.trade_rows(N.explode_trade_pages(_t(spark, folder, "crypto_trade_pages"))), L.DEFAULT_SYNCED_AT)
+    loads.upsert_wallets(wh, L.wallet_elements(_t(spark, folder, "crypto_wallet_pages")))
+    loads.load_bank_lines(wh, L.bank_lines_table(spark, folder), L.DEFAULT_SYNCED_AT)
+    loads.load_feed_rows(wh, L.feed_rows_of_enabled(_t(spark, folder, "feed_statements"), _t(spark, folder, "source_registry")), L.DEFAULT_SYNCED_AT)
+    loads.load_order_lines(wh, L.broker_lines_table(spark, folder), L.DEFAULT_SYNCED_AT)
+    loads.load_snapshot_rows(wh, _t(spark, folder, "snapshot_rows"))
+    return catalog.list_objects(wh)
+
+
 def load_all_tables(spark: SparkSession, folder: str, wh) -> None:
     """Write the five ledger tables, as the loads leave them, into warehouse ``wh``."""
     wh.write_version("bank_transactions", _ledger(spark, folder))

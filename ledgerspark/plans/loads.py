@@ -83,6 +83,14 @@ def load_bank_lines(wh: Warehouse, lines: DataFrame, synced_at: str) -> tuple:
     )
 
 
+def load_received_lines(wh: Warehouse, lines: DataFrame, synced_at: str) -> tuple:
+    """Load validated lines of received bank files into bank_transactions; files that could not be read are quarantined as line 0."""
+    return keyed_load(
+        wh, "bank_transactions", lines, ["config_rank", "file_id", "line_no"], BANK_LEDGER_COLUMNS, synced_at,
+        ["source_id", "source_file", "line_no"], "bank_files",
+    )
+
+
 def load_order_lines(wh: Warehouse, lines: DataFrame, synced_at: str, arrival: list | None = None) -> tuple:
     """Load validated broker order lines into securities_orders (stored orders never change)."""
     return keyed_load(

@@ -75,11 +75,16 @@ class LoadResult:
 
 
 class Warehouse:
-    """Tables of one ledger under ``root``."""
+    """Tables of one ledger under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``database``, writes keep that catalog database's tables in step
+    (``ledgerspark.plans.catalog`` creates them).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
 
     # ------------------------------------------------------------ versions
 
@@ -147,6 +152,24 @@ class Warehouse:
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.version_path(table, version))
+        if self.database and self.spark.catalog.tableExists(f"{self.database}.{table}"):
+            self.spark.sql(f"ALTER TABLE {self.database}.{table} SET LOCATION '{self.version_path(table, version)}'")
+            self.spark.catalog.refreshTable(f"{self.database}.{table}")
+
+    def create_catalog_table(self, table: str) -> None:
+        """Point a catalog table at the current version; its partitions are found by listing, so no load has to add them."""
+        part = PARTITION_COLUMNS.get(table)
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self._file_schema(table).fields)
+        setting = "spark.sql.hive.manageFilesourcePartitions"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "false")
+        try:
+            self.spark.sql(
+                f"CREATE TABLE {self.database}.{table} ({columns}) USING parquet " + (f"PARTITIONED BY ({part}) " if part else "")
+                + f"LOCATION '{self.version_path(table, self.current_version(table))}'"
+            )
+        finally:
+            self.spark.conf.set(setting, before)
 
     def stored_keys_for(self, table: str, batch: DataFrame) -> DataFrame:
         """Stored key columns, restricted to the partitions the batch touches.

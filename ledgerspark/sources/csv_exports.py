@@ -1,47 +1,36 @@
 """Landed CSV exports to all-string rows, binding columns by each file's own header.
 
 Spark's CSV reader binds a user schema by position, which silently swaps values
-when files in one folder order their columns differently. The scan here reads
-every file once without a header, in multi-line mode so quoted line breaks stay
-inside a cell. Multi-line files are not split, so each file is read whole, in
-order, by one task. The read schema has a single cell, so Spark keeps the text of
-every record that has more in the corrupt-record column; a small per-partition
-step splits it, takes each file's first record as its header and moves the cells
-to the fields that header names. Lines may have any number of cells. Nothing is shuffled.
+when files in one folder order their columns differently, and reads a file with
+quoted line breaks in one task. The scan here reads lines with the text source, which
+splits large files over tasks; the tasks turn them into records (`csv_records`).
+Files that are small enough for one task need one pass, larger ones a first
+pass that finds where records begin. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import csv
-import sys
-
-from pyspark import cloudpickle
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+from ledgerspark.functions.text import UNKNOWN_COUNTERPART
+from ledgerspark.plans.workspace import stored
 from ledgerspark.profiles import (
     BANK_PROFILES,
     BANK_RAW_CELLS,
     BROKER_PROFILES,
     BROKER_RAW_CELLS,
+    DEFAULT_BANK_PROFILE,
 )
-from ledgerspark.sources.registry import sources_of_kind
-
-# Ship this module's per-partition functions to Python workers by value, so the
-# tasks do not depend on the package being importable on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-CORRUPT_COLUMN = "_raw_line"
-BYTE_ORDER_MARK = "﻿"
+from ledgerspark.sources import csv_records
+from ledgerspark.sources.csv_records import Block, Layout
+from ledgerspark.sources.registry import attach_sources, sources_of_kind
 
 MANUAL_TRADE_COLUMNS = ["date", "type", "isin", "name", "shares", "price", "total", "currency"]
 
 
 def _bind_schema(cells: list) -> StructType:
-    from pyspark.sql.types import TimestampType
-
     return StructType(
         [StructField("source_file", StringType()), StructField("landed_at", TimestampType()),
          StructField("line_no", IntegerType()),
@@ -50,45 +39,17 @@ def _bind_schema(cells: list) -> StructType:
     )
 
 
-def _binder(raw_by_header: dict, cells: list, root: str, trim_headers: bool, sep: str, quote: str):
-    """Per-partition function: bind each file's cells by its first record."""
-    import pandas as pd
-
+def _relative_to(root: str):
+    """Function that turns a file's URI into its path under ``root``."""
     prefix = root.rstrip("/") + "/" if root else ""
-    columns = ["source_file", "landed_at", "line_no", "cell_count", *cells]
 
     def relative(path: str) -> str:
-        for p in (prefix, prefix.replace("file:", "", 1), "file:" + prefix):
+        for p in (prefix, prefix.replace("file:", "", 1), "file:" + prefix, "file://" + prefix):
             if p and path.startswith(p):
                 return path[len(p):]
         return path
 
-    def places(header: list) -> list:
-        names = [h.strip() if trim_headers else h for h in [header[0].lstrip(BYTE_ORDER_MARK), *header[1:]]]
-        found: dict = {}
-        for at, name in enumerate(names):
-            if name in raw_by_header:
-                found.setdefault(raw_by_header[name], at)
-        return [found.get(c) for c in cells]
-
-    def bind(batches):
-        csv.field_size_limit(sys.maxsize)
-        current, source, wanted, line = None, None, [], 1
-        for pdf in batches:
-            out = []
-            for path, landed, raw, only in zip(pdf["file_path"], pdf["file_time"], pdf[CORRUPT_COLUMN], pdf["_c0"], strict=True):
-                whole = isinstance(raw, str)
-                record = next(csv.reader([raw.rstrip("\r\n")], delimiter=sep, quotechar=quote), [""]) if whole else [only or ""]
-                if path != current:
-                    current, source, wanted, line = path, relative(path), places(record), 1
-                    continue
-                line += 1
-                n = len(record)
-                out.append((source, landed, line, n, *(record[at] or None if at is not None and at < n else None for at in wanted)))
-            if out:
-                yield pd.DataFrame(out, columns=columns)
-
-    return bind
+    return relative
 
 
 def _missing(spark: SparkSession, path: str) -> bool:
@@ -97,6 +58,60 @@ def _missing(spark: SparkSession, path: str) -> bool:
     return not path_exists(spark, path)
 
 
+def _text_rows(reader, paths: list, recursive: bool, whole: bool) -> DataFrame:
+    """Lines (or whole files) as landed, with the file and the first byte of the block that each comes from."""
+    reader = reader.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", recursive).option("wholetext", whole)
+    reader = reader if whole else reader.option("lineSep", "\n")
+    source = reader.format("text").load(paths[0] if whole else paths)
+    return source.select(
+        F.col("value").cast("binary").alias("value"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.col("_metadata.file_block_start").alias("block"),
+    )
+
+
+def _large_files(spark: SparkSession, paths: list, recursive: bool) -> list:
+    """Files that Spark may split; their sizes come from the listing alone."""
+    conf = spark._jsparkSession.sessionState().conf()
+    never_split = min(conf.filesOpenCostInBytes(), conf.filesMaxPartitionBytes())
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", recursive).load(paths)
+    return [row[0] for row in files.filter(F.col("length") > never_split).select("path").collect()]
+
+
+def _blocks(spark: SparkSession, files: list, layout: Layout) -> dict:
+    """What each task must know of the blocks of large files, by (file, first byte).
+
+    Takes a few hundred bytes for each block that Spark makes, which is a millionth of the text.
+    """
+    lines = _text_rows(spark.read, files, False, False)
+    seen = stored(lines.mapInArrow(lambda x: csv_records.survey(x, layout), csv_records.SURVEY), "csv-blocks")
+    notes: dict = {}
+    for row in seen.drop("rest").collect():
+        notes.setdefault(row["path"], {}).setdefault(row["block"], {})[row["inside"]] = row
+    known, broken = {}, []
+    for path, own in notes.items():
+        inside, before, owner = False, 0, None
+        for block in sorted(own):
+            row = own[block][inside]
+            known[path, block] = Block(own[0][False]["header"], before, row["skipped"], [])
+            if inside:
+                broken.append((path, block, owner))
+            if row["begun"]:
+                owner = block
+            before, inside = before + row["begun"], row["open"]
+    if broken:
+        wanted = spark.createDataFrame([x[:2] for x in broken], "path string, block long")
+        rest = {(r["path"], r["block"]): r["rest"] for r in seen.filter("inside").join(wanted, ["path", "block"], "left_semi").collect()}
+        for path, block, owner in broken:
+            lines_of = rest[path, block]
+            if lines_of is None:  # the quoted cell fills the whole block
+                values = lines.filter((F.col("file_path") == path) & (F.col("block") == block)).select("value").toArrow()["value"]
+                lines_of = csv_records.text_lines(values.combine_chunks())
+            known[path, owner].rest.extend(lines_of)
+    return known
+
+
 def scan_csv(spark: SparkSession, paths: list, raw_by_header: dict, cells: list, sep: str, root: str = "",
              recursive: bool = False, trim_headers: bool = False, quote: str = '"', stream: bool = False,
              max_files_per_trigger: int | None = None) -> DataFrame:
@@ -104,7 +119,8 @@ def scan_csv(spark: SparkSession, paths: list, raw_by_header: dict, cells: list,
 
     ``raw_by_header`` maps a header name to the output cell it fills; a cell
     whose header a file lacks is null. ``source_file`` is reported relative to
-    ``root``. Missing paths give no rows and no error.
+    ``root``. Missing paths give no rows and no error. Damaged characters come
+    out as U+FFFD. A stream reads each file whole, so its files must be under 2 GB.
     """
     if stream:
         from ledgerspark.plans.warehouse import ensure_dir
@@ -115,32 +131,14 @@ def scan_csv(spark: SparkSession, paths: list, raw_by_header: dict, cells: list,
     schema = _bind_schema(cells)
     if not existing:
         return spark.createDataFrame([], schema)
-    single = StructType([StructField("_c0", StringType()), StructField(CORRUPT_COLUMN, StringType())])
-    reader = (
-        (spark.readStream if stream else spark.read).schema(single)
-        .option("header", False)
-        .option("sep", sep)
-        .option("quote", quote)
-        .option("escape", quote)
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", recursive)
-    )
+    layout, relative = Layout(raw_by_header, cells, sep, quote, trim_headers), _relative_to(root)
+    reader = spark.readStream if stream else spark.read
     if stream and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    source = reader.csv(existing[0]) if stream else reader.csv(existing)
-    df = source.select(
-        "_c0",
-        CORRUPT_COLUMN,
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("file_time"),
-    )
-    return df.mapInPandas(_binder(raw_by_header, cells, root, trim_headers, sep, quote), schema)
+    large = [] if stream else _large_files(spark, existing, recursive)
+    blocks = _blocks(spark, large, layout) if large else {}
+    rows = _text_rows(reader, existing, recursive, stream)
+    return rows.mapInArrow(lambda x: csv_records.bind(x, layout, relative, blocks, stream), schema)
 
 
 def _source_paths(registry: DataFrame, kind: str, root: str, enabled_only: bool) -> list:
@@ -180,6 +178,25 @@ def scan_broker_exports(spark: SparkSession, registry: DataFrame, root: str, ena
                          recursive, stream, max_files_per_trigger)
 
 
+# The fields that a received bank file is read for.
+RECEIVED_FIELDS = ["date", "amount", "counterpart", "description", "card_usage"]
+
+
+def scan_received_files(files: DataFrame, registry: DataFrame) -> DataFrame:
+    """Lines of bank export files held whole in a table, with their source's columns.
+
+    ``files`` has file_id, source_id, source_file, landed_at and the bytes as content. Files
+    of enabled bank_csv sources are read, each by its own header; a file without a
+    counterpart column counts as paid to an unknown counterpart.
+    """
+    files = attach_sources(files, registry, "bank_csv")
+    cells = [BANK_PROFILES[DEFAULT_BANK_PROFILE].fields[f] for f in RECEIVED_FIELDS]
+    layouts = {name: Layout(profile.raw_by_header, cells, absent={"counterpart": UNKNOWN_COUNTERPART}) for name, profile in BANK_PROFILES.items()}
+    rows = files.select(F.struct(*(c for c in files.columns if c != "content")).alias("file"), "content")
+    schema = f"file {rows.schema['file'].dataType.simpleString()}, line_no int, cell_count int, needed_cells int, " + ", ".join(f"{c} string" for c in cells)
+    return rows.mapInArrow(lambda x: csv_records.bind_contents(x, layouts), schema).select("file.*", "line_no", "cell_count", "needed_cells", *cells)
+
+
 def scan_manual_trades(spark: SparkSession, paths: list, root: str = "", recursive: bool = False) -> DataFrame:
     """The hand-kept trade list, typed.
 

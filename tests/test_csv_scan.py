@@ -62,3 +62,41 @@ def test_wide_header_and_very_long_quoted_cell(spark, tmp_path):
     [row] = df.collect()
     assert (row["booking_date"], row["amount"], row["cell_count"]) == ("01.01.2024", "-1,50", 83)
     assert row["purpose"] == text
+
+
+def test_any_line_can_be_read(spark, tmp_path):
+    # A made-up export with a stray carriage return, Windows line ends, a blank line and an open quote at its end.
+    _write(f"{tmp_path}/x/a.csv", "Betrag,Verwendungszweck\r\n1,a\rb\r\n\r\n2,\"c\rd\"\r\n3,e \"f\" g\r\n4,\"open, to the end\r\n")
+    _write(f"{tmp_path}/x/empty.csv", "")
+    _write(f"{tmp_path}/x/header.csv", "Betrag,Verwendungszweck")
+    with open(f"{tmp_path}/x/damaged.csv", "wb") as fh:
+        fh.write("Betrag,Verwendungszweck\n5,Bäcker\n6,".encode() + "Bäcker\n".encode("latin-1"))
+    df = csv_exports.scan_csv(spark, [f"{tmp_path}/x"], {"Betrag": "amount", "Verwendungszweck": "purpose"}, ["amount", "purpose"], ",", root=str(tmp_path))
+    got = [tuple(r) for r in df.orderBy("amount").select("amount", "purpose", "line_no").collect()]
+    assert got == [("1", "a\rb", 2), ("2", "c\rd", 3), ("3", 'e "f" g', 4), ("4", "open, to the end\n", 5), ("5", "Bäcker", 2), ("6", "B�cker", 3)]
+
+
+def test_a_large_file_gives_the_same_rows_from_many_tasks(spark, tmp_path):
+    # Made-up exports whose quoted cells hold line breaks, quotes and text that looks like records; one spans several blocks.
+    lines = [f'{i},"say ""{i}""\n{i},x\n",' + ('"' + "more\n,\"\"" * (i % 7) + '"' if i % 5 else f"plain {i}") for i in range(3000)]
+    lines[1500] = '1500,"' + "long line\n" * 6000 + '",end'
+    _write(f"{tmp_path}/l/a.csv", "﻿Betrag,Verwendungszweck,Datum\n" + "\n".join(lines) + "\n")
+    _write(f"{tmp_path}/l/b.csv", "Datum,Betrag\n" + "".join(f"d{i},{i}\n" for i in range(9000)))
+    _write(f"{tmp_path}/l/small.csv", "Betrag\n7\n")
+
+    def rows():
+        by_header = {"Betrag": "amount", "Verwendungszweck": "purpose", "Datum": "date"}
+        df = csv_exports.scan_csv(spark, [f"{tmp_path}/l"], by_header, ["amount", "purpose", "date"], ",", root=str(tmp_path))
+        return df.rdd.getNumPartitions(), sorted(map(str, df.drop("landed_at").collect()))
+
+    few, whole = rows()
+    settings = {"spark.sql.files.maxPartitionBytes": "7000b", "spark.sql.files.openCostInBytes": "1000b"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        many, split = rows()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert len(whole) == 3000 + 9000 + 1 and many > 20 > few
+    assert split == whole
