@@ -88,7 +88,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", key:
     own = rules.select(F.translate("host", UPPER, LOWER).alias("host"), F.coalesce("path", F.lit("/")).alias("path"), "verdict").filter("host <> ''")
 
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = urls.select("key", "path", "tie").orderBy(F.xxhash64("tie", "path")).limit(CUTS_FROM * ranges)
+    draw = F.xxhash64("tie", "path")
+    share = min(1.0, 2 * CUTS_FROM * ranges / max(1, pages.count()))  # so that tasks send about twice what is used, whatever their number
+    some = urls.select("key", "path", "tie").filter(F.pmod(draw, F.lit(1 << 30)) <= int(share * (1 << 30)))
+    sample = some.orderBy(draw).limit(CUTS_FROM * ranges)
     seen = sorted(map(tuple, sample.collect()))
     cuts = sorted({seen[i * len(seen) // ranges] for i in range(1, ranges)}) if seen else []
 
