@@ -108,7 +108,9 @@ def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def recurring_templates(lines: DataFrame, least_documents: int, least_fixed: float) -> DataFrame:
     """(id, template, stays) of the boilerplate in each document."""
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n"), (F.min("template") != F.max("template")).alias("varied"))
-    varied = lines.join(leaves.filter(F.col("varied") & (F.col("n") >= least_documents)), "leaf", "left_semi")
+    # Stored first, so that the planner knows its size before it decides whether the lines must move.
+    open_leaves = stored(leaves.filter(F.col("varied") & (F.col("n") >= least_documents)).select("leaf"), "leaves")
+    varied = lines.join(open_leaves, "leaf", "left_semi")
     distinct = varied.groupBy("leaf", "template").agg(F.count("*").alias("documents"), F.first("words").alias("words"), F.first("fields").alias("fields"))
     fields = distinct.select("leaf", "template", "documents", "words", F.posexplode("fields").alias("at", "field"))
     common = fields.groupBy("leaf", "at", "field").agg(F.sum("documents").alias("n")).filter(F.col("n") >= least_documents)

@@ -40,11 +40,10 @@ def _statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(columns, axis=1) if columns else np.zeros((len(vectors), 1))
 
 
-def exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products of integer vectors with one, held within 64 bits."""
-    most = float(np.abs(vectors.astype(float)).max(initial=0)) * float(np.abs(query.astype(float)).sum())
+def exact_scores(vectors: np.ndarray, query: np.ndarray, most: float) -> np.ndarray:
+    """Inner products of integer vectors with one, held within 64 bits; most: a bound on their size, under which the vectors are given as doubles."""
     if most < EXACT_DOUBLE:
-        return (vectors.astype(float) @ query.astype(float)).astype(np.int64)
+        return (vectors @ query).astype(np.int64)
     if most < WIDEST / 2:
         return vectors @ query
     return np.clip(vectors.astype(object) @ query.astype(object), -WIDEST - 1, WIDEST).astype(np.int64)
@@ -54,7 +53,10 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     """(query id, id, score) of each query's k best in one block; integer vectors of equal length."""
     order = np.argsort(ids, kind="stable")
     vectors, ids = vectors[order], ids[order]
-    q, v = ([_statistics(x.astype(float), n) for n in SEGMENTS] for x in (queries, vectors))
+    most = vectors.shape[1] * np.prod([np.abs(x.astype(float)).max(initial=0) for x in (vectors, queries)])
+    if most < EXACT_DOUBLE:
+        vectors, queries = vectors.astype(float), queries.astype(float)
+    q, v = ([_statistics(x.astype(float, copy=False), n) for n in SEGMENTS] for x in (queries, vectors))
     coarse = q[0] @ v[0].T
     slack = 1e-6 * (1 + np.abs(coarse).max(initial=0))
     out = []
@@ -62,12 +64,12 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         mine = ids != own
         seed = np.argpartition(-coarse[i], min(2 * k, len(ids) - 1))[: 2 * k + 1]
         seed = seed[mine[seed]]
-        scores = np.sort(exact_scores(vectors[seed], queries[i]))
+        scores = np.sort(exact_scores(vectors[seed], queries[i], most))
         least = float(scores[-k]) - slack if len(scores) >= k else -np.inf
         left = np.flatnonzero(mine & (coarse[i] >= least))
         for finer_q, finer_v in zip(q[1:], v[1:], strict=True):
             left = left[finer_v[left] @ finer_q[i] >= least]
-        exact = exact_scores(vectors[left], queries[i])
+        exact = exact_scores(vectors[left], queries[i], most)
         for j in np.lexsort((ids[left], ~exact))[:k]:
             out.append((int(own), int(ids[left[j]]), int(exact[j])))
     return out
