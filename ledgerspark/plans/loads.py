@@ -10,7 +10,7 @@ executor only recomputes its own part of the batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import merge
@@ -53,12 +53,15 @@ def keyed_load(wh: Warehouse, table: str, records: DataFrame, arrival: list, col
     fixed = [c for c in columns if c not in TABLES[table][1]]
     # Materialise the validated batch first, so later filters read computed columns and row numbers stay as they are.
     records = stored(records.withColumn(ROW_NUMBER, F.monotonically_increasing_id()), "batch")
-    classified = stored(classify(wh, table, records, arrival, fixed), "classified")
-    counts = classified.agg(
+    counted = Observation("load")
+    classified = classify(wh, table, records, arrival, fixed).observe(
+        counted,
         F.count(F.lit(1)).alias("read"),
         F.count_if(F.col("load_status") == "rejected").alias("rejected"),
         F.count_if(F.col("load_status") == "inserted").alias("inserted"),
-    ).first()
+    )
+    classified = stored(classified, "classified")
+    counts = counted.get
     rows = classified.where(F.col("load_status") == "inserted").select(*columns)
     if synced_at is not None:
         rows = rows.withColumn("synced_at", synced_at_literal(synced_at))
