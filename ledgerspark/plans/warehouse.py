@@ -78,13 +78,19 @@ class Warehouse:
     """Tables of one ledger under ``root``.
 
     With a ``database``, writes keep that catalog database's tables in step
-    (``ledgerspark.plans.catalog`` creates them).
+    (``ledgerspark.plans.catalog`` creates them). With ``buckets`` as well, tables that are
+    not partitioned are stored in so many buckets by key, so that a load joins its batch to
+    them without moving stored rows. Take about as many as shuffle partitions, and
+    the same number whenever the warehouse is opened.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, buckets: int | None = None):
+        if buckets and not database:
+            raise ValueError("buckets need a database")
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.buckets = buckets
 
     # ------------------------------------------------------------ versions
 
@@ -127,8 +133,21 @@ class Warehouse:
         v = self.current_version(table)
         if v is None:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(self._file_schema(table)).parquet(self.version_path(table, v))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        return self._stored(table, v).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+    def _bucketed(self, table: str) -> bool:
+        return bool(self.buckets) and table not in PARTITION_COLUMNS
+
+    def _stored(self, table: str, version: int) -> DataFrame:
+        """A version as stored; bucketed tables are read through the catalog, which knows their buckets."""
+        if self._bucketed(table):
+            if not self._in_catalog(table):
+                self.create_catalog_table(table)
+            return self.spark.table(f"{self.database}.{table}")
+        return self.spark.read.schema(self._file_schema(table)).parquet(self.version_path(table, version))
+
+    def _in_catalog(self, table: str) -> bool:
+        return bool(self.database) and self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def _file_schema(self, table: str):
         from pyspark.sql.types import StringType, StructField, StructType
@@ -147,27 +166,36 @@ class Warehouse:
     def _write(self, table: str, df: DataFrame, version: int, mode: str) -> None:
         schema, _ = TABLES[table]
         out = self._with_partition(table, df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
-        writer = out.write.mode(mode)
         part = PARTITION_COLUMNS.get(table)
-        if part:
-            writer = writer.partitionBy(part)
-        writer.parquet(self.version_path(table, version))
-        if self.database and self.spark.catalog.tableExists(f"{self.database}.{table}"):
+        if self._bucketed(table):
+            # Buckets are written through a catalog table; this one lasts for the write.
+            passing = f"{table}_v{version}"
+            self.create_catalog_table(table, version, passing)
+            out.write.insertInto(f"{self.database}.{passing}")
+            self.spark.sql(f"DROP TABLE {self.database}.{passing}")
+        else:
+            writer = out.write.mode(mode)
+            (writer.partitionBy(part) if part else writer).parquet(self.version_path(table, version))
+        if self._in_catalog(table):
             self.spark.sql(f"ALTER TABLE {self.database}.{table} SET LOCATION '{self.version_path(table, version)}'")
             self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
-    def create_catalog_table(self, table: str) -> None:
-        """Point a catalog table at the current version; its partitions are found by listing, so no load has to add them."""
+    def create_catalog_table(self, table: str, version: int | None = None, name: str | None = None) -> None:
+        """Point a catalog table at a version, by default the current one.
+
+        Its partitions are found by listing, so no load has to add them.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        _, keys = TABLES[table]
         part = PARTITION_COLUMNS.get(table)
         columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self._file_schema(table).fields)
+        layout = f"PARTITIONED BY ({part})" if part else f"CLUSTERED BY ({', '.join(keys)}) INTO {self.buckets} BUCKETS" if self.buckets else ""
+        path = self.version_path(table, version or self.current_version(table))
         setting = "spark.sql.hive.manageFilesourcePartitions"
         before = self.spark.conf.get(setting)
         self.spark.conf.set(setting, "false")
         try:
-            self.spark.sql(
-                f"CREATE TABLE {self.database}.{table} ({columns}) USING parquet " + (f"PARTITIONED BY ({part}) " if part else "")
-                + f"LOCATION '{self.version_path(table, self.current_version(table))}'"
-            )
+            self.spark.sql(f"CREATE TABLE {self.database}.{name or table} ({columns}) USING parquet {layout} LOCATION '{path}'")
         finally:
             self.spark.conf.set(setting, before)
 
@@ -182,7 +210,7 @@ class Warehouse:
         if v is None:
             return self.spark.createDataFrame([], TABLES[table][0]).select(*keys)
         part = PARTITION_COLUMNS.get(table)
-        stored = self.spark.read.schema(self._file_schema(table)).parquet(self.version_path(table, v))
+        stored = self._stored(table, v)
         if part:
             first, last = self._with_partition(table, batch).agg(F.min(part), F.max(part)).first()
             stored = stored.where(F.col(part).between(F.lit(first), F.lit(last)))
