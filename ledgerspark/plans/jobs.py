@@ -435,6 +435,13 @@ def lookback_sync(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
     return bank.unionByName(orders)
 
 
+def merchant_spending(spark: SparkSession, folder: str) -> DataFrame:
+    """Total spending per merchant, with all spellings of its name taken together."""
+    from ledgerspark.operators.merchants import merchant_spending as by_merchant
+
+    return by_merchant(_ledger(spark, folder))
+
+
 def bank_file_import(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger after loading bank files as received, whatever their column order; unreadable ones are reported and skipped."""
     from ledgerspark.plans.sync import import_received_files

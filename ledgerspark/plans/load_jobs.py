@@ -93,3 +93,13 @@ def adhoc_sql(spark: SparkSession, folder: str) -> DataFrame:
         "FROM bank_transactions WHERE amount < :limit GROUP BY ALL",
         args={"limit": 0},
     )
+
+
+def refresh_order_executions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored orders after taking over executions that landed later, and whether each changed."""
+    wh = _wh(spark, "executions")
+    lines = L.broker_lines_from_rows(read_table(spark, folder, "broker_export_rows"), _registry(spark, folder))
+    loads.load_order_lines(wh, lines, SECOND_RUN_AT)
+    return loads.refresh_executions(wh, lines).select(
+        "id", "broker_name", "security_name", "isin", "direction", "quantity", *loads.EXECUTION_COLUMNS, "updated"
+    )

@@ -102,6 +102,30 @@ def load_order_lines(wh: Warehouse, lines: DataFrame, synced_at: str, arrival: l
     )
 
 
+EXECUTION_COLUMNS = ["status", "quantity_executed", "value", "execution_price", "execution_date"]
+
+
+def refresh_executions(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Bring stored orders up to date with their executions and write them as a new version.
+
+    An order takes the execution columns, all together, from the line of its id that has an
+    execution date; among several, or if none has, from the last one landed. Everything else
+    stays as stored, and no order is added or removed. Returns the orders with ``updated``.
+    """
+    latest = F.struct(F.col("execution_date").isNotNull().alias("executed"), "landed_at", "source_file", "line_no")
+    newest = lines.where(F.col("reject_reason").isNull()).groupBy("id").agg(F.max_by(F.struct(*EXECUTION_COLUMNS), latest).alias("newest"))
+    orders = wh.read("securities_orders")
+    now = F.struct(*EXECUTION_COLUMNS)
+    joined = orders.join(newest, "id", "left").withColumn("newest", F.coalesce("newest", now))
+    same = F.lit(True)
+    for c in EXECUTION_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col("newest")[c])
+    columns = [F.col("newest")[c].alias(c) if c in EXECUTION_COLUMNS else F.col(c) for c in orders.columns]
+    refreshed = stored(joined.select(*columns, (~same).alias("updated")), "refreshed-orders")
+    wh.write_version("securities_orders", refreshed.drop("updated"))
+    return refreshed
+
+
 def load_feed_rows(wh: Warehouse, feed_rows: DataFrame, synced_at: str) -> tuple:
     """Load normalised feed bookings in their fetch window into bank_transactions.
 
