@@ -57,21 +57,29 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     if most < EXACT_DOUBLE:
         vectors, queries = vectors.astype(float), queries.astype(float)
     q, v = ([_statistics(x.astype(float, copy=False), n) for n in SEGMENTS] for x in (queries, vectors))
-    coarse = q[0] @ v[0].T
-    slack = 1e-6 * (1 + np.abs(coarse).max(initial=0))
+    least = np.full(len(queries), -np.inf)
+    left = np.arange(len(ids))
+    for own_q, own_v in zip(q, v, strict=True):
+        # Bounds for the candidates that some query still needs; the likeliest ones raise its threshold.
+        bounds = own_q @ own_v[left].T
+        slack = 1e-6 * (1 + np.abs(bounds).max(initial=0))
+        bounds[ids[left] == query_ids[:, None]] = -np.inf
+        likely = np.argpartition(-bounds, min(2 * k, len(left) - 1), axis=1)[:, : 2 * k]
+        for i, seed in enumerate(likely):
+            scores = np.sort(exact_scores(vectors[left[seed[bounds[i, seed] > -np.inf]]], queries[i], most))
+            if len(scores) >= k:
+                least[i] = max(least[i], float(scores[-k]) - slack)
+        alive = (bounds >= least[:, None]) & (bounds > -np.inf)
+        needed = alive.any(axis=0)
+        left, alive = left[needed], alive[:, needed]
+        if not len(left):
+            return []
     out = []
     for i, own in enumerate(query_ids):
-        mine = ids != own
-        seed = np.argpartition(-coarse[i], min(2 * k, len(ids) - 1))[: 2 * k + 1]
-        seed = seed[mine[seed]]
-        scores = np.sort(exact_scores(vectors[seed], queries[i], most))
-        least = float(scores[-k]) - slack if len(scores) >= k else -np.inf
-        left = np.flatnonzero(mine & (coarse[i] >= least))
-        for finer_q, finer_v in zip(q[1:], v[1:], strict=True):
-            left = left[finer_v[left] @ finer_q[i] >= least]
-        exact = exact_scores(vectors[left], queries[i], most)
-        for j in np.lexsort((ids[left], ~exact))[:k]:
-            out.append((int(own), int(ids[left[j]]), int(exact[j])))
+        mine = left[alive[i]]
+        exact = exact_scores(vectors[mine], queries[i], most)
+        for j in np.lexsort((ids[mine], ~exact))[:k]:
+            out.append((int(own), int(ids[mine[j]]), int(exact[j])))
     return out
 
 
