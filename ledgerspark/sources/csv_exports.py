@@ -82,7 +82,7 @@ def _large_files(spark: SparkSession, paths: list, recursive: bool) -> list:
 def _blocks(spark: SparkSession, files: list, layout: Layout) -> dict:
     """What each task must know of the blocks of large files, by (file, first byte).
 
-    Takes a few hundred bytes for each block that Spark makes, which is a millionth of the text.
+    Takes a few hundred bytes on the driver for each block of a file above the open cost (4 MB by default).
     """
     lines = _text_rows(spark.read, files, False, False)
     seen = stored(lines.mapInArrow(lambda x: csv_records.survey(x, layout), csv_records.SURVEY), "csv-blocks")
