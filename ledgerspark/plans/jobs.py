@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark import functions as LF
-from ledgerspark.operators import merge, normalize as N, planning, quality, reports as R
+from ledgerspark.operators import forecast, merge, normalize as N, planning, quality, reports as R
+from ledgerspark.operators.tax_lots import tax_lots
 from ledgerspark.plans import ledger as L
 from ledgerspark.plans.workspace import stored
 from ledgerspark.sources.registry import attach_sources
@@ -435,6 +436,16 @@ def lookback_sync(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
     return bank.unionByName(orders)
 
 
+def crypto_tax_lots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every crypto sale matched to the purchases it uses up, first in first out, with gain and holding rule."""
+    return tax_lots(L.trades_table(spark, folder))
+
+
+def spending_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's expected spending per category, with a year of past forecasts beside what was spent."""
+    return forecast.spending_forecast(monthly_spending_by_category(spark, folder))
+
+
 def merchant_spending(spark: SparkSession, folder: str) -> DataFrame:
     """Total spending per merchant, with all spellings of its name taken together."""
     from ledgerspark.operators.merchants import merchant_spending as by_merchant

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import normalize as N
 from ledgerspark.plans import jobs, ledger as L
-from ledgerspark.plans import loads
+from ledgerspark.plans import loads, payments, withdrawals
 from ledgerspark.plans.warehouse import Warehouse, scratch_root
+from ledgerspark.plans.workspace import stored
 from ledgerspark.sources.tables import read_table
 
 CUTOFF = "2024-01-01 00:00:00"
@@ -103,3 +104,20 @@ def refresh_order_executions(spark: SparkSession, folder: str) -> DataFrame:
     return loads.refresh_executions(wh, lines).select(
         "id", "broker_name", "security_name", "isin", "direction", "quantity", *loads.EXECUTION_COLUMNS, "updated"
     )
+
+
+def lossless_bank_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payment as often as it was made, though its ledger id is the same each time and exports overlap."""
+    return payments.load_payments(_wh(spark, "payments"), L.bank_lines_table(spark, folder))
+
+
+def withdraw_bank_file(spark: SparkSession, folder: str, source_file: str | None = None) -> DataFrame:
+    """The ledger after the import of one file, by default the longest, was undone, and the line that supplies each row."""
+    wh = _wh(spark, "withdrawal")
+    lines = stored(L.bank_lines_table(spark, folder), "bank-lines")
+    loads.load_bank_lines(wh, lines, SECOND_RUN_AT, keep_origins=True)
+    if source_file is None:
+        longest = lines.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").first()
+        source_file = longest["source_file"] if longest else ""
+    withdrawals.withdraw_file(wh, source_file, lines)
+    return wh.read("bank_transactions").drop("synced_at").join(withdrawals.origins(wh), "id")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import merge
 from ledgerspark.operators.normalize import BANK_LEDGER_COLUMNS, ORDER_COLUMNS, TRADE_COLUMNS
+from ledgerspark.plans import withdrawals
 from ledgerspark.plans.ledger import synced_at_literal
 from ledgerspark.plans.warehouse import LoadResult, Warehouse
 from ledgerspark.plans.workspace import stored
@@ -78,12 +79,19 @@ def keyed_load(wh: Warehouse, table: str, records: DataFrame, arrival: list, col
 BANK_ARRIVAL = ["config_rank", "source_file", "line_no"]
 
 
-def load_bank_lines(wh: Warehouse, lines: DataFrame, synced_at: str) -> tuple:
-    """Load validated bank export lines into bank_transactions."""
-    return keyed_load(
-        wh, "bank_transactions", lines, BANK_ARRIVAL, BANK_LEDGER_COLUMNS, synced_at,
+def load_bank_lines(wh: Warehouse, lines: DataFrame, synced_at: str, keep_origins: bool = False) -> tuple:
+    """Load validated bank export lines into bank_transactions, except those of withdrawn files.
+
+    With ``keep_origins``, the warehouse notes which line supplied each row, so that a file
+    can be withdrawn later; use it for every load or for none.
+    """
+    loaded = keyed_load(
+        wh, "bank_transactions", withdrawals.in_force(wh, lines), BANK_ARRIVAL, BANK_LEDGER_COLUMNS, synced_at,
         ["source_id", "source_file", "line_no"], "bank_export",
     )
+    if keep_origins:
+        withdrawals.keep_origins(wh, loaded[1].where(F.col("load_status") != "rejected"))
+    return loaded
 
 
 def load_received_lines(wh: Warehouse, lines: DataFrame, synced_at: str) -> tuple:
