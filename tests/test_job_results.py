@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.plans import jobs, sync
+from ledgerspark.plans import jobs, load_jobs, sync
 from ledgerspark.plans.warehouse import Warehouse
 from ledgerspark.schemas import FEED_STATEMENT, TRADE_PAGE, WALLET_PAGE
 from ledgerspark.streaming import incremental
@@ -149,6 +149,7 @@ JOBS = [
     (jobs.crypto_holdings, "id asset_symbol balance balance_eur", [("w1", "BTC", 3, 40)]),
     (jobs.crypto_wallet_listing, "id wallet_name balance_eur", [("w1", "My wallet", 40), ("w2", "My wallet", 0)]),
     (jobs.crypto_counts, "wallet_count trade_count", [(2, 2)]),
+    (load_jobs.adhoc_sql, "bank_name n total", [(BANK_NAME, 1, -20), (BANK_NAME, 2, -60)]),
     (jobs.net_worth, "snapshot_date total_value_eur", [("2023-01-31", 15), ("2023-02-28", None)]),
 ]
 
