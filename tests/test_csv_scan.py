@@ -100,3 +100,15 @@ def test_a_large_file_gives_the_same_rows_from_many_tasks(spark, tmp_path):
             spark.conf.unset(name)
     assert len(whole) == 3000 + 9000 + 1 and many > 20 > few
     assert split == whole
+
+
+def test_many_small_files_share_tasks(spark, tmp_path):
+    # Made-up exports whose columns come in two orders; the last line of some ends in a carriage return.
+    names = ["Betrag", "Verwendungszweck"]
+    for i in range(200):
+        order = names if i % 2 else names[::-1]
+        cells = {"Betrag": str(i), "Verwendungszweck": f"p{i}"}
+        _write(f"{tmp_path}/{i}.csv", ",".join(order) + "\n" + ",".join(cells[n] for n in order) + ("\r\n" if i % 3 else "\r"))
+    rows = csv_exports.scan_csv(spark, [str(tmp_path)], {"Betrag": "amount", "Verwendungszweck": "purpose"}, ["amount", "purpose"], ",", root=str(tmp_path))
+    assert rows.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {tuple(r) for r in rows.select("source_file", "line_no", "amount", "purpose").collect()} == {(f"{i}.csv", 2, str(i), f"p{i}") for i in range(200)}
