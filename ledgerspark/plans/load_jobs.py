@@ -13,7 +13,6 @@ from ledgerspark.operators import normalize as N
 from ledgerspark.plans import jobs, ledger as L
 from ledgerspark.plans import loads, payments, withdrawals
 from ledgerspark.plans.warehouse import Warehouse, scratch_root
-from ledgerspark.plans.workspace import stored
 from ledgerspark.sources.tables import read_table
 
 CUTOFF = "2024-01-01 00:00:00"
@@ -114,8 +113,8 @@ def lossless_bank_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def withdraw_bank_file(spark: SparkSession, folder: str, source_file: str | None = None) -> DataFrame:
     """The ledger after the import of one file, by default the longest, was undone, and the line that supplies each row."""
     wh = _wh(spark, "withdrawal")
-    lines = stored(L.bank_lines_table(spark, folder), "bank-lines")
-    loads.load_bank_lines(wh, lines, SECOND_RUN_AT, keep_origins=True)
+    loaded, _ = loads.load_bank_lines(wh, L.bank_lines_table(spark, folder), SECOND_RUN_AT, keep_origins=True)
+    lines = loaded.batch
     if source_file is None:
         longest = lines.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").first()
         source_file = longest["source_file"] if longest else ""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from ledgerspark.operators import merge
 from ledgerspark.plans import ledger as L
 from ledgerspark.plans import loads
-from ledgerspark.plans.warehouse import Warehouse, scratch_root
+from ledgerspark.plans.warehouse import Warehouse, list_dirs, scratch_root
+from ledgerspark.plans.workspace import shared_folder
 from tests.helpers import BANK_SAMPLE, bank_rows, broker_rows, registry
 
 
@@ -129,3 +130,15 @@ def test_match_existing(spark):
     batch = spark.createDataFrame([("b",), ("c",), (None,)], "id string")
     got = {r["id"]: r["action"] for r in merge.match_existing(stored, batch).collect()}
     assert got == {"a": "keep", "b": "update", "c": "insert"}
+
+
+def test_a_load_stores_its_batch_once(spark):
+    # What the load writes grows with the batch, so it keeps one copy, with only the columns that it uses.
+    wh = Warehouse(spark, scratch_root(spark, "t-one-copy"))
+    lines = L.bank_lines_from_rows(bank_rows(spark, BANK_SAMPLE), registry(spark))
+    before = set(list_dirs(spark, shared_folder(spark)))
+    result, classified = loads.load_bank_lines(wh, lines, "2024-02-01 00:00:00")
+    new = [name for name in set(list_dirs(spark, shared_folder(spark))) - before if not name.startswith("ledgerspark-t-one-copy")]
+    assert len(new) == 1 and "transaction_type" not in result.batch.columns
+    # The classification holds for the time of the load, although the table has its rows by now.
+    assert classified.where("load_status = 'inserted'").count() == result.inserted > 0
