@@ -8,7 +8,7 @@ from ledgerspark.operators import merge
 from ledgerspark.plans import ledger as L
 from ledgerspark.plans import loads
 from ledgerspark.plans.warehouse import Warehouse, list_dirs, scratch_root
-from ledgerspark.plans.workspace import shared_folder
+from ledgerspark.plans.workspace import shared_folder, stored
 from tests.helpers import BANK_SAMPLE, bank_rows, broker_rows, registry
 
 
@@ -142,3 +142,10 @@ def test_a_load_stores_its_batch_once(spark):
     assert len(new) == 1 and "transaction_type" not in result.batch.columns
     # The classification holds for the time of the load, although the table has its rows by now.
     assert classified.where("load_status = 'inserted'").count() == result.inserted > 0
+
+
+def test_stored_pages_have_a_folder_for_each_sync(spark):
+    pages = spark.createDataFrame([(i % 3, i) for i in range(30)], "sync_id long, page_id long")
+    kept = stored(pages, "t-by-sync", "sync_id")
+    assert sorted(file.split("/")[-2] for file in kept.inputFiles()) == ["sync_id=0", "sync_id=1", "sync_id=2"]
+    assert sorted(kept.select("sync_id", "page_id").collect()) == sorted(pages.collect())
