@@ -1,9 +1,12 @@
 """CSV exports are bound by each file's own header."""
 
 import os
+import tracemalloc
+
+import pyarrow as pa
 
 from ledgerspark.profiles import BANK_PROFILES
-from ledgerspark.sources import csv_exports
+from ledgerspark.sources import csv_exports, csv_records
 
 
 def _write(path, text):
@@ -112,3 +115,35 @@ def test_many_small_files_share_tasks(spark, tmp_path):
     rows = csv_exports.scan_csv(spark, [str(tmp_path)], {"Betrag": "amount", "Verwendungszweck": "purpose"}, ["amount", "purpose"], ",", root=str(tmp_path))
     assert rows.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert {tuple(r) for r in rows.select("source_file", "line_no", "amount", "purpose").collect()} == {(f"{i}.csv", 2, str(i), f"p{i}") for i in range(200)}
+
+
+def test_a_block_without_quotes_is_surveyed_in_little_memory():
+    # 8 MB of a made-up order list. Tried as the inside of a quoted cell, it must not be gathered into one.
+    text, n = b"Fonds;DE000FND0011;2;Kauf;20,00;01.02.24", 20_000
+    place = {"file_path": pa.array(["a.csv"] * n), "file_time": pa.nulls(n, pa.timestamp("us", "UTC")), "block": pa.array([4096] * n)}
+    batches = [pa.RecordBatch.from_pydict({"value": pa.array([text] * n, pa.binary()), **place})] * 10
+    tracemalloc.start()
+    try:
+        notes = [row for batch in csv_records.survey(batches, csv_records.Layout({}, [], ";")) for row in batch.to_pylist()]
+        _, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [(x["inside"], x["begun"], x["open"], x["skipped"]) for x in notes] == [(False, 10 * n, False, 0), (True, 0, True, 10 * n)]
+    assert most < 10 * n * len(text)
+
+
+def test_the_rest_of_a_long_record_is_read_again(spark, tmp_path, monkeypatch):
+    # A made-up export with a quoted cell that ends far inside a later block.
+    text = "".join(f"line {i}, \"\"x\"\"\n" for i in range(150))
+    _write(f"{tmp_path}/r/a.csv", f'Betrag,Verwendungszweck\n1,"{text}"\n' + "".join(f"{i},p\n" for i in range(2, 400)))
+    monkeypatch.setattr(csv_records, "LINES_TO_NOTE", 3)
+    settings = {"spark.sql.files.maxPartitionBytes": "1500b", "spark.sql.files.openCostInBytes": "1000b"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = csv_exports.scan_csv(spark, [f"{tmp_path}/r"], {"Betrag": "amount", "Verwendungszweck": "purpose"}, ["amount", "purpose"], ",").orderBy("line_no").collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert [(r["line_no"], r["amount"]) for r in rows] == [(i + 1, str(i)) for i in range(1, 400)]
+    assert rows[0]["purpose"] == text.replace('""', '"') and rows[1]["purpose"] == "p"
