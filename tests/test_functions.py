@@ -3,6 +3,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerspark import functions as LF
+from ledgerspark.functions.numbers import NUMBER_SHAPE
+from ledgerspark.operators import normalize as N
+from ledgerspark.schemas import FEED_STATEMENT, TRADE_PAGE
 from tests.helpers import one_col
 
 
@@ -79,3 +82,21 @@ def test_fingerprint_examples(spark):
     import hashlib
 
     assert r["none_id"] == hashlib.md5(b"x_I_None_0.0_Kauf").hexdigest()
+
+
+def _times_parsed(rows):
+    """How often the optimised plan tests a text for the shape of a number."""
+    return rows._jdf.queryExecution().optimizedPlan().toString().count(NUMBER_SHAPE)
+
+
+def test_each_number_of_a_trade_or_booking_is_parsed_once(spark, tmp_path):
+    pages = spark.read.schema(TRADE_PAGE).json(str(tmp_path))
+    statements = spark.read.schema(FEED_STATEMENT).json(str(tmp_path))
+    assert _times_parsed(N.trade_rows(N.explode_trade_pages(pages))) == 4
+    assert _times_parsed(N.normalize_bank_feed(N.explode_feed(statements))) == 1
+
+
+def test_amounts_of_ten_digits_are_the_greatest(spark):
+    cells = ["9999999999,99", "9999999999.9999999999999999999", "10000000000", "0010,5", "1E€UR"]
+    got = spark.createDataFrame([(c,) for c in cells], "v string").select(LF.number_text(F.col("v"))).collect()
+    assert [r[0] for r in got] == ["9999999999.99", None, None, "10.5", None]
